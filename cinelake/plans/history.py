@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_double, parse_int32, decode_null
-from ..schemas import BASICS_FIELDS, CATALOG_COLUMNS, RATINGS_FIELDS
+from ..schemas import BASICS_FIELDS, CATALOG_COLUMNS, CATALOG_SCHEMA, RATINGS_FIELDS
 from ..sources import dumps, lake
+from ..sources.sinks import conform
+from ..sources.versioned import VersionedTable
 from .catalog import join_typed, typed_basics_columns, typed_ratings_columns
 
 
@@ -231,6 +233,24 @@ def catalog_diff(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -> D
     return out.where((F.col("change") == F.lit("added")) | (F.size("changed_columns") > F.lit(0)))
 
 
+def refresh_catalog_store(spark: SparkSession, store: str, basics: DataFrame, ratings: DataFrame,
+                          initial: DataFrame | None = None) -> int:
+    """Merge the newest dump lines into a versioned catalog store; returns the new version.
+
+    The store keeps every version (see ``VersionedTable``): readers see the
+    old or the new catalog, never a partial one, and the previous version
+    stays readable. Rerunning with the same dumps writes an equal catalog.
+    """
+    table = VersionedTable(spark, store)
+    current = table.latest_version()
+    base = table.read(current) if current is not None else initial
+    if base is None:
+        base = spark.createDataFrame([], CATALOG_SCHEMA)
+    nxt = 0 if current is None else current + 1
+    table.commit(conform(refresh_catalog(base, basics, ratings), CATALOG_SCHEMA), nxt)
+    return nxt
+
+
 AS_OF_CHECK_DATE = "2026-09-15"
 
 _B = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",

@@ -29,10 +29,12 @@ def _required(c: Column, name: str, dtype: T.DataType) -> Column:
 
 
 def _conform(c: Column, name: str, dtype: T.DataType, nullable: bool) -> Column:
-    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+    if isinstance(dtype, T.StructType):
+        c = F.struct(*[_conform(c[f.name], f.name, f.dataType, f.nullable).alias(f.name)
+                       for f in dtype.fields])
+    elif isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
-        c = F.transform(c, lambda e: F.struct(*[
-            _conform(e[f.name], f.name, f.dataType, f.nullable).alias(f.name) for f in elem.fields]))
+        c = F.transform(c, lambda e: _conform(e, f"{name} element", elem, dtype.containsNull))
     else:
         c = c.cast(dtype)
     return c if nullable else _required(c, name, dtype)
