@@ -42,27 +42,46 @@ def _small_star(edges: DataFrame) -> DataFrame:
                .distinct())
 
 
+def _is_stars(edges: DataFrame) -> bool:
+    """True when every component is a star: each leaf has one edge and no centre is a leaf."""
+    roles = (edges.select(F.col("u").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre"))
+                  .unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("leaf"),
+                                            F.lit(1).alias("centre"))))
+    bad = (roles.groupBy("node").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+                .where((F.col("leaf") > F.lit(1)) | ((F.col("leaf") >= F.lit(1))
+                                                      & (F.col("centre") == F.lit(1)))))
+    return bad.limit(1).count() == 0
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize once and cut lineage with a reliable checkpoint in the shared folder."""
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node of an edge, component = smallest node.
 
     Nodes are compared in their natural order (strings by code point). Nodes
     without edges are not returned; callers add them as their own components.
+    The loop ends when the edge set is a set of stars around their smallest
+    nodes, checked by one aggregate per round.
     """
     spark = edges.sparkSession
     shared_dir(spark)
-    e = (edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-              .where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-              .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-              .distinct()).checkpoint()
+    e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
+                  .where(F.col("u").isNotNull() & F.col("v").isNotNull()
+                         & (F.col("u") != F.col("v")))
+                  .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+                  .distinct())
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()) > 0
-        e = nxt
-        if not changed:
+        if _is_stars(e):
             break
+        e = _cut(_small_star(_large_star(e)))
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    roots = e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    leaves = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return leaves.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+    return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -58,15 +58,23 @@ def title_duplicate_clusters(catalog: DataFrame) -> DataFrame:
     def key(form):
         return F.concat(F.lit("1"), F.col("startYear"), F.lit("\u0000"), form)
 
-    p_edges = rows.where(F.col("p").isNotNull()).select(
-        F.concat(F.lit("0"), "tconst").alias("src"), key(F.col("p")).alias("dst"))
-    o_edges = rows.where(F.col("o").isNotNull() & ~F.col("o").eqNullSafe(F.col("p"))).select(
-        F.concat(F.lit("0"), "tconst").alias("src"), key(F.col("o")).alias("dst"))
-    keys_used = p_edges.groupBy("dst").agg(F.count(F.lit(1)).alias("n"))
-    o_edges = o_edges.join(keys_used.select("dst"), "dst", "left_semi")
-    busy = keys_used.where(F.col("n") >= F.lit(2)).select("dst").unionByName(
-        o_edges.select("dst")).distinct()
-    edges = p_edges.join(busy, "dst", "left_semi").unionByName(o_edges.select("src", "dst"))
+    # Each row offers an edge to its primary-title key and, when different, to
+    # its original-title key; one scan builds both.
+    offers = F.array(
+        F.when(F.col("p").isNotNull(), F.struct(key(F.col("p")).alias("dst"), F.lit(True).alias("is_p"))),
+        F.when(F.col("o").isNotNull() & ~F.col("o").eqNullSafe(F.col("p")),
+               F.struct(key(F.col("o")).alias("dst"), F.lit(False).alias("is_p"))))
+    cand = (rows.select(F.concat(F.lit("0"), "tconst").alias("src"), F.explode(offers).alias("e"))
+                .where(F.col("e").isNotNull())
+                .select("src", "e.dst", "e.is_p"))
+    stats = cand.groupBy("dst").agg(F.sum(F.col("is_p").cast("long")).alias("n_p"),
+                                    F.max(~F.col("is_p")).alias("has_o"))
+    # A primary-title edge matters when its key is shared or named by an
+    # original title; an original-title edge only when some row has that key
+    # as its primary title.
+    useful = ((F.col("is_p") & ((F.col("n_p") >= F.lit(2)) | F.col("has_o")))
+              | (~F.col("is_p") & (F.col("n_p") >= F.lit(1))))
+    edges = cand.join(stats, "dst").where(useful).select("src", "dst")
     comp = connected_components(edges)
     members = comp.where(F.col("node").startswith("0")).select(
         F.substring("node", 2, 1 << 30).alias("tconst"),
