@@ -406,8 +406,9 @@ WITH t AS (SELECT titleType, runtimeMinutes,
                   row_number() OVER (PARTITION BY titleType ORDER BY runtimeMinutes) AS r,
                   count(*) OVER (PARTITION BY titleType) AS n
            FROM title_catalog WHERE runtimeMinutes IS NOT NULL)
-SELECT titleType, count(*) AS titles, min(runtimeMinutes), max(runtimeMinutes),
-       avg(runtimeMinutes), max(CASE WHEN r = CAST(ceil(n / 2) AS BIGINT) THEN runtimeMinutes END)
+SELECT titleType, count(*) AS titles, min(runtimeMinutes) AS min_runtime,
+       max(runtimeMinutes) AS max_runtime, avg(runtimeMinutes) AS mean_runtime,
+       max(CASE WHEN r = CAST(ceil(n / 2) AS BIGINT) THEN runtimeMinutes END) AS median_runtime
 FROM t GROUP BY 1
 """
 

@@ -152,19 +152,22 @@ _BASICS_DATA = r"""
 """
 
 BASICS_DATA_LINES_SQL = r"""
-SELECT src_file, line_no, tconst, nullif(titleType, '\N'), nullif(primaryTitle, '\N'),
-  nullif(originalTitle, '\N'), nullif(isAdult, '\N'), nullif(startYear, '\N'),
-  nullif(endYear, '\N'), nullif(runtimeMinutes, '\N'), nullif(genres, '\N')
+SELECT src_file, line_no, tconst, nullif(titleType, '\N') AS titleType,
+  nullif(primaryTitle, '\N') AS primaryTitle, nullif(originalTitle, '\N') AS originalTitle,
+  nullif(isAdult, '\N') AS isAdult, nullif(startYear, '\N') AS startYear,
+  nullif(endYear, '\N') AS endYear, nullif(runtimeMinutes, '\N') AS runtimeMinutes,
+  nullif(genres, '\N') AS genres
 FROM (""" + _BASICS_DATA + ")"
 
 BASICS_LINES_TYPED_SQL = r"""
 WITH d AS (SELECT src_file, line_no, tconst, nullif(isAdult, '\N') AS a,
                   nullif(runtimeMinutes, '\N') AS rt, nullif(genres, '\N') AS g
            FROM (""" + _BASICS_DATA + r"""))
-SELECT src_file, line_no, tconst, CASE WHEN a IS NULL THEN NULL ELSE a <> '0' END,
-  CASE WHEN regexp_full_match(rt, '[+-]?[0-9]+') THEN CAST(TRY_CAST(rt AS INTEGER) AS BIGINT) END,
+SELECT src_file, line_no, tconst, CASE WHEN a IS NULL THEN NULL ELSE a <> '0' END AS isAdult,
+  CASE WHEN regexp_full_match(rt, '[+-]?[0-9]+') THEN CAST(TRY_CAST(rt AS INTEGER) AS BIGINT) END
+    AS runtimeMinutes,
   CASE WHEN g IS NULL OR regexp_replace(g, ',+$', '') = '' THEN []
-       ELSE string_split(regexp_replace(g, ',+$', ''), ',') END
+       ELSE string_split(regexp_replace(g, ',+$', ''), ',') END AS genres
 FROM d
 """
 
@@ -177,8 +180,9 @@ WITH d AS (
 SELECT src_file, line_no, tconst,
   CASE WHEN regexp_full_match(r,
          '[\t\n\x0B\f\r ]*[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)[\t\n\x0B\f\r ]*')
-       THEN TRY_CAST(trim(r, E' \t\n\x0B\f\r') AS DOUBLE) END,
+       THEN TRY_CAST(trim(r, E' \t\n\x0B\f\r') AS DOUBLE) END AS averageRating,
   CASE WHEN regexp_full_match(v, '[+-]?[0-9]+') THEN CAST(TRY_CAST(v AS INTEGER) AS BIGINT) END
+    AS numVotes
 FROM d
 """
 
