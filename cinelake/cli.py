@@ -37,13 +37,13 @@ def cmd_build_catalog(spark, a):
 
 def cmd_movies_per_year(spark, a):
     df = movies.movies_per_year(_catalog(spark, a.input, ["titleType", "startYear"]))
-    write_parquet(df, a.output, MOVIES_PER_YEAR_SCHEMA, sort_within=["year"])
+    write_parquet(df, a.output, MOVIES_PER_YEAR_SCHEMA, order_by=["year"])
 
 
 def cmd_most_voted_per_year(spark, a):
     cols = ["tconst", "titleType", "primaryTitle", "startYear", "numVotes"]
     df = movies.most_voted_per_year(_catalog(spark, a.input, cols))
-    write_parquet(df, a.output, MOST_VOTED_SCHEMA, sort_within=["year"])
+    write_parquet(df, a.output, MOST_VOTED_SCHEMA, order_by=["year"])
 
 
 def cmd_top_rated_per_year(spark, a):

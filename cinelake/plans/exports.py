@@ -86,7 +86,7 @@ def read_catalog_by_year(spark: SparkSession, path: str) -> DataFrame:
 
 def write_top_rated(catalog: DataFrame, path: str, k: int = 10) -> None:
     """Write the per-year ranking as Parquet with its declared nested schema."""
-    write_parquet(top_rated_per_year(catalog, k), path, TOP_RATED_SCHEMA, sort_within=["year"])
+    write_parquet(top_rated_per_year(catalog, k), path, TOP_RATED_SCHEMA, order_by=["year"])
 
 
 def top_rated_json_from(spark: SparkSession, ranking_path: str) -> DataFrame:

@@ -50,10 +50,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, schema: T.StructType | None = None,
-                  sort_within: Sequence[str] = ()) -> None:
-    """Write a table as Parquet; required fields of ``schema`` are written as required."""
+                  sort_within: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+    """Write a table as Parquet; required fields of ``schema`` are written as required.
+
+    ``order_by`` sorts the whole result (a range shuffle: meant for small results
+    such as one row per year); ``sort_within`` sorts each output file only, which
+    keeps large tables free of an extra shuffle while still giving files ordered
+    by key for row-group pruning.
+    """
     out = conform(df, schema) if schema is not None else df
-    if sort_within:
+    if order_by:
+        out = out.orderBy(*order_by)
+    elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
     out.write.mode("errorifexists").parquet(path)
 
