@@ -132,6 +132,39 @@ def dump_file_summary(basics: DataFrame, ratings: DataFrame) -> DataFrame:
                          F.coalesce("data_ids", F.lit(0).cast("long")).alias("data_ids")))
 
 
+def titles_missing_from_latest_dump(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Ids a feed listed in some dump but not in its newest dump, with the last dump listing them.
+
+    The newest dump per feed is one row per feed, so joining it back is a
+    join against a table bounded by the number of feeds.
+    """
+    seen = (_feed_lines(basics, ratings).groupBy("feed", "tconst")
+            .agg(F.max("dump_date").alias("last_dump_date")))
+    newest = seen.groupBy("feed").agg(F.max("last_dump_date").alias("_newest"))
+    return (seen.join(F.broadcast(newest), "feed")
+                .where(F.col("last_dump_date") < F.col("_newest"))
+                .select("feed", "tconst", "last_dump_date"))
+
+
+def votes_per_dump(ratings: DataFrame) -> DataFrame:
+    """Per ratings dump: titles rated, titles with votes, total votes and mean rating.
+
+    Each title counts once per dump, by its greatest line in that dump; vote
+    counts below 0 and NaN ratings are left out of the sums and the mean.
+    """
+    per = _per_dump(ratings).select(
+        "dump_date",
+        parse_int32(decode_null("numVotes")).alias("votes"),
+        parse_double(decode_null("averageRating")).alias("rating"))
+    ok_votes = F.col("votes") >= F.lit(0)
+    ok_rating = F.col("rating").isNotNull() & ~F.isnan("rating")
+    return per.groupBy("dump_date").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count(F.when(ok_votes, F.lit(1))).alias("voted_titles"),
+        F.coalesce(F.sum(F.when(ok_votes, F.col("votes"))), F.lit(0).cast("long")).alias("total_votes"),
+        F.avg(F.when(ok_rating, F.col("rating"))).alias("mean_rating"))
+
+
 def _files(df: DataFrame, feed: str) -> DataFrame:
     return df.groupBy("src_file").agg(F.min("dump_date").alias("dump_date"),
                                       F.min("loaded_at").alias("landed_at")).select(
@@ -372,6 +405,26 @@ FROM f JOIN f AS g ON f.feed = g.feed AND g.d > f.d AND g.l < f.l
 GROUP BY 1, 2, 3, 4
 """
 
+TITLES_MISSING_FROM_LATEST_DUMP_SQL = f"""
+WITH s AS (SELECT 'basics' AS feed, tconst, max(dump_date) AS last_dump_date
+           FROM {_BASICS_DATA} GROUP BY 2
+           UNION ALL
+           SELECT 'ratings', tconst, max(dump_date) FROM {_RATINGS_DATA} GROUP BY 2),
+n AS (SELECT feed, max(last_dump_date) AS newest FROM s GROUP BY 1)
+SELECT s.feed, s.tconst, s.last_dump_date FROM s JOIN n ON s.feed = n.feed
+WHERE s.last_dump_date < n.newest
+"""
+
+VOTES_PER_DUMP_SQL = f"""
+WITH d AS (SELECT dump_date, {_TYPED_R}
+           FROM {_winner(_RATINGS_DATA, _R, "tconst, dump_date", False)})
+SELECT dump_date, count(*) AS titles, count(*) FILTER (WHERE numVotes >= 0) AS voted_titles,
+       coalesce(sum(numVotes) FILTER (WHERE numVotes >= 0), 0) AS total_votes,
+       avg(averageRating) FILTER (WHERE averageRating IS NOT NULL AND NOT isnan(averageRating))
+         AS mean_rating
+FROM d GROUP BY 1
+"""
+
 CATALOG_AS_OF_SQL = f"""
 WITH {_newest_typed_sql(f"WHERE dump_date <= DATE '{AS_OF_CHECK_DATE}'")}
 SELECT coalesce(nb.tconst, nr.tconst) AS tconst, {', '.join(f"nb.{c}" for c in _B[:-1])},
@@ -414,6 +467,7 @@ def _feeds_job(fn):
 
 
 unmatched_titles_job = _feeds_job(unmatched_titles)
+titles_missing_from_latest_dump_job = _feeds_job(titles_missing_from_latest_dump)
 conflicting_duplicate_lines_job = _feeds_job(conflicting_duplicate_lines)
 new_ids_per_dump_job = _feeds_job(new_ids_per_dump)
 dump_file_summary_job = _feeds_job(dump_file_summary)
@@ -428,6 +482,10 @@ def vote_growth_between_dumps_job(spark: SparkSession, root: str) -> DataFrame:
     return vote_growth_between_dumps(lake.read_ratings(spark, root))
 
 
+def votes_per_dump_job(spark: SparkSession, root: str) -> DataFrame:
+    return votes_per_dump(lake.read_ratings(spark, root))
+
+
 def approx_distinct_titles_per_year_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_titles_per_year(lake.read_basics(spark, root))
 

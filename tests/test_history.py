@@ -17,6 +17,8 @@ CASES = [
     (hi.catalog_as_of_job, hi.CATALOG_AS_OF_SQL),
     (hi.catalog_refresh_job, hi.CATALOG_REFRESH_SQL),
     (hi.catalog_diff_job, hi.CATALOG_DIFF_SQL),
+    (hi.titles_missing_from_latest_dump_job, hi.TITLES_MISSING_FROM_LATEST_DUMP_SQL),
+    (hi.votes_per_dump_job, hi.VOTES_PER_DUMP_SQL),
 ]
 
 
