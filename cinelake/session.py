@@ -17,7 +17,9 @@ def build_session(app_name: str = "cinelake", master: str | None = None,
 
     Adaptive execution re-plans joins at run time: a join side whose measured
     size is under the broadcast threshold is broadcast, larger sides stay
-    sort-merge joins, and skewed partitions are split.
+    sort-merge joins, and skewed partitions are split. Streaming state (one
+    entry per title and feed) is kept in RocksDB, off the JVM heap, with
+    changelog checkpointing so each micro-batch uploads only its changes.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,7 +29,11 @@ def build_session(app_name: str = "cinelake", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
