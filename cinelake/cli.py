@@ -91,6 +91,16 @@ def cmd_stream_catalog(spark, a):
     q.awaitTermination()
 
 
+def cmd_stream_snapshot(spark, a):
+    from .streaming.ingest import current_catalog
+    catalog.write_catalog(current_catalog(spark, a.log), a.output)
+
+
+def cmd_compact_log(spark, a):
+    from .streaming.ingest import compact
+    print(f"compacted through batch {compact(spark, a.log)}")
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cinelake", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master; default from spark-submit")
@@ -140,11 +150,16 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--basics-landing", required=True)
     s.add_argument("--ratings-landing", required=True)
     s.add_argument("--checkpoint", required=True)
-    s.add_argument("--output", required=True)
+    s.add_argument("--output", required=True, help="the catalog's change log")
     s.add_argument("--ranking-output", default=None)
     s.add_argument("--format", choices=["parquet", "tsv"], default="tsv")
     s.add_argument("--continuous", action="store_true",
                    help="keep running; by default process the landed files and stop")
+    s = add("stream-snapshot", cmd_stream_snapshot, "write the current catalog of a change log")
+    s.add_argument("--log", required=True)
+    s.add_argument("--output", required=True)
+    s = add("compact-log", cmd_compact_log, "fold a catalog change log into one base")
+    s.add_argument("--log", required=True)
     return p
 
 
