@@ -49,8 +49,16 @@ def data_lines(lines: DataFrame, fields: Sequence[str] | None = None) -> DataFra
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per delivered line: copies share ``(src_file, line_no)``."""
-    return lines.dropDuplicates(["src_file", "line_no"])
+    """One row per delivered line: copies share ``(src_file, line_no)``.
+
+    Copies are equal, so any one may stand for the line; taking the greatest
+    keeps the choice deterministic. It is a partial aggregate like the others.
+    """
+    rest = [c for c in lines.columns if c not in ("src_file", "line_no")]
+    if not rest:
+        return lines.distinct()
+    kept = lines.groupBy("src_file", "line_no").agg(F.max(F.struct(*rest)).alias("_line"))
+    return kept.select("src_file", "line_no", "_line.*").select(*lines.columns)
 
 
 def decode_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
