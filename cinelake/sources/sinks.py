@@ -76,22 +76,27 @@ def write_text_report(df: DataFrame, path: str, key: str, value: str) -> None:
     write_lines(df.select(F.concat_ws("\t", F.col(key), F.col(value)).alias("value")), path)
 
 
-def write_by_folder(df: DataFrame, path: str, column: str, spread: int = 16,
+def write_by_folder(df: DataFrame, path: str, column: str, rows_per_file: int = 2_000_000,
                     spread_by: str | None = None) -> None:
     """One folder per distinct value of ``column``; rows keep every other column.
 
-    Rows are shuffled by the folder value plus a hash salt of ``spread_by`` over
-    ``spread`` buckets, so a value holding a large share of the rows is written
-    by up to ``spread`` tasks instead of one, while each folder still gets few
-    files. Values are read back verbatim by ``read_by_folder``. A null value
-    goes to the default partition folder.
+    Each value is spread over ceil(rows / ``rows_per_file``) writer tasks, by a
+    hash of ``spread_by`` (or of the whole row): a value holding a large share
+    of the rows is written by many tasks in parallel, while small values get
+    one file each. The per-value row counts come from one partial aggregate of
+    a single column. Values are read back verbatim by ``read_by_folder``; a null
+    value goes to the default partition folder.
     """
+    sizes = df.groupBy(F.col(column).alias("_value")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_spread"))
     salt_of = [F.col(spread_by)] if spread_by else [F.col(c) for c in df.columns]
-    salt = F.pmod(F.xxhash64(*salt_of), F.lit(spread))
-    (df.repartition(F.col(column), salt)
-       .write.mode("errorifexists")
-       .partitionBy(column)
-       .parquet(path))
+    salted = (df.join(sizes, F.col(column).eqNullSafe(F.col("_value")), "left")
+                .select(*df.columns, F.pmod(F.xxhash64(*salt_of), F.col("_spread")).alias("_salt")))
+    (salted.repartition(F.col(column), F.col("_salt"))
+           .drop("_salt")
+           .write.mode("errorifexists")
+           .partitionBy(column)
+           .parquet(path))
 
 
 def read_by_folder(spark, path: str, schema: T.StructType) -> DataFrame:
