@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from .plans import catalog, exports, history, lines, movies
 from .schemas import MOST_VOTED_SCHEMA, MOVIES_PER_YEAR_SCHEMA
 from .session import build_session
-from .sources.sinks import write_lines, write_parquet
+from .sources.sinks import write_parquet
 from .sources.text import read_basics_tsv, read_ratings_tsv
 
 
