@@ -237,6 +237,29 @@ def series_ended_per_year(catalog: DataFrame) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("series"), F.avg(run).alias("mean_run_years")))
 
 
+def title_type_mix_per_year(catalog: DataFrame) -> DataFrame:
+    """Per start year and title type as written: titles and their share of the year's titles."""
+    t = _with_year(catalog.select("startYear", "titleType"))
+    counts = t.groupBy("year", "titleType").agg(F.count(F.lit(1)).alias("titles"))
+    return counts.withColumn("share", F.col("titles") / F.sum("titles").over(Window.partitionBy("year")))
+
+
+def longest_running_series(catalog: DataFrame, k: int = 10) -> DataFrame:
+    """The k series with the longest run (end year minus start year), ties to the smaller id.
+
+    Series are ``tvSeries`` and ``tvMiniSeries`` exactly, with both years of four
+    digits. The global top-k keeps k rows per task before merging them.
+    """
+    s = (catalog.select("tconst", "titleType", "primaryTitle", "startYear", "endYear")
+                .where(F.col("titleType").isin("tvSeries", "tvMiniSeries")
+                       & F.col("startYear").rlike(FOUR_DIGITS) & F.col("endYear").rlike(FOUR_DIGITS))
+                .withColumn("run_years", F.col("endYear").cast("long") - F.col("startYear").cast("long")))
+    top = s.orderBy(F.col("run_years").desc(), F.col("tconst").asc()).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("run_years").desc(), F.col("tconst")))
+                      .cast("long").alias("pos"), "tconst", "primaryTitle", "startYear", "endYear",
+                      "run_years")
+
+
 def movie_year_check(catalog: DataFrame) -> DataFrame:
     """Movies whose non-null startYear is not an integer (they fail the strict yearly jobs)."""
     return (_movies(catalog, "tconst", "startYear")
@@ -449,6 +472,22 @@ WHERE titleType IN ('tvSeries', 'tvMiniSeries') AND regexp_full_match(endYear, '
 GROUP BY 1
 """
 
+TITLE_TYPE_MIX_PER_YEAR_SQL = f"""
+SELECT year, titleType, count(*) AS titles,
+       count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM (SELECT *, {_YEAR} AS year FROM title_catalog) WHERE year IS NOT NULL GROUP BY 1, 2
+"""
+
+LONGEST_RUNNING_SERIES_SQL = """
+SELECT row_number() OVER (ORDER BY run_years DESC, tconst) AS pos, tconst, primaryTitle,
+       startYear, endYear, run_years
+FROM (SELECT *, CAST(endYear AS BIGINT) - CAST(startYear AS BIGINT) AS run_years
+      FROM title_catalog
+      WHERE titleType IN ('tvSeries', 'tvMiniSeries') AND regexp_full_match(startYear, '[0-9]{4}')
+        AND regexp_full_match(endYear, '[0-9]{4}'))
+QUALIFY pos <= 10
+"""
+
 MOVIE_YEAR_CHECK_SQL = f"""
 SELECT tconst, startYear FROM {_MOVIES}
 WHERE startYear IS NOT NULL AND NOT regexp_full_match(startYear, '[+-]?[0-9]+')
@@ -503,6 +542,8 @@ rated_share_per_year_job = _job(rated_share_per_year)
 rating_histogram_job = _job(rating_histogram)
 series_ended_per_year_job = _job(series_ended_per_year)
 movie_year_check_job = _job(movie_year_check)
+title_type_mix_per_year_job = _job(title_type_mix_per_year)
+longest_running_series_job = _job(longest_running_series)
 catalog_validation_job = _job(catalog_validation)
 approx_vote_quantiles_per_genre_job = _job(approx_vote_quantiles_per_genre)
 approx_median_rating_per_year_job = _job(approx_median_rating_per_year)

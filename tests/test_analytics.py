@@ -32,6 +32,8 @@ CASES = [
     (an.series_ended_per_year_job, an.SERIES_ENDED_PER_YEAR_SQL),
     (an.movie_year_check_job, an.MOVIE_YEAR_CHECK_SQL),
     (an.catalog_validation_job, an.CATALOG_VALIDATION_SQL),
+    (an.title_type_mix_per_year_job, an.TITLE_TYPE_MIX_PER_YEAR_SQL),
+    (an.longest_running_series_job, an.LONGEST_RUNNING_SERIES_SQL),
 ]
 
 
