@@ -172,22 +172,39 @@ def _files(df: DataFrame, feed: str) -> DataFrame:
 
 
 def late_dump_files(basics: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Files that landed after a file of a newer dump of the same feed.
-
-    Files are one row each. A running maximum of the dump date over files in
-    landing order finds the late files without pairing files; only those are
-    then matched against the newer files that landed before them.
+    """Files that landed after a file of a newer dump of the same feed, with how many did.
+
+    Files are one row each. A file is late when some newer dump's earliest
+    landing precedes it, found from one row per dump. Each late file is then
+    ranked, as a probe, among the files of every newer dump in landing order;
+    the probe's rank in a dump is the number of that dump's files that landed
+    before it. Windows run per (feed, dump), so no file is paired with
+    another and no window holds more than one dump's files and probes.
     """
     files = _files(basics, "basics").unionByName(_files(ratings, "ratings"))
-    earlier = (Window.partitionBy("feed").orderBy("landed_at")
-                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    flagged = files.withColumn("_newest_before", F.max("dump_date").over(earlier))
-    late = flagged.where(F.col("_newest_before") > F.col("dump_date")).drop("_newest_before")
-    g = files.select("feed", F.col("dump_date").alias("g_dump"), F.col("landed_at").alias("g_landed"))
-    pairs = late.join(g, "feed").where((F.col("g_dump") > F.col("dump_date"))
-                                       & (F.col("g_landed") < F.col("landed_at")))
-    return pairs.groupBy("feed", "src_file", "dump_date", "landed_at").agg(
-        F.count(F.lit(1)).alias("newer_landed_before"))
+    per_dump = files.groupBy("feed", "dump_date").agg(F.min("landed_at").alias("first_landed"))
+    newer = (Window.partitionBy("feed").orderBy(F.col("dump_date").desc())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    earliest_newer = per_dump.withColumn("newer_first", F.min("first_landed").over(newer))
+    late = (files.join(earliest_newer.select("feed", "dump_date", "newer_first"),
+                       ["feed", "dump_date"])
+                 .where(F.col("newer_first") < F.col("landed_at"))
+                 .drop("newer_first"))
+    targets = per_dump.select("feed", F.col("dump_date").alias("target"))
+    probes = (late.join(targets, "feed").where(F.col("target") > F.col("dump_date"))
+                  .select("feed", "target", "landed_at", F.lit(0).alias("kind"), "src_file"))
+    events = probes.unionByName(files.select(
+        "feed", F.col("dump_date").alias("target"), "landed_at", F.lit(1).alias("kind"),
+        F.lit(None).cast("string").alias("src_file")))
+    in_order = (Window.partitionBy("feed", "target").orderBy("landed_at", "kind")
+                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (events.withColumn("before", F.sum("kind").over(in_order))
+                    .where(F.col("kind") == F.lit(0)))
+    counts = ranked.groupBy("feed", "src_file").agg(F.sum("before").alias("newer_landed_before"))
+    return (late.join(counts, ["feed", "src_file"])
+                .where(F.col("newer_landed_before") > F.lit(0))
+                .select("feed", "src_file", "dump_date", "landed_at",
+                        F.col("newer_landed_before").cast("long").alias("newer_landed_before")))
 
 
 def approx_distinct_titles_per_year(basics: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -37,3 +37,33 @@ def test_approx_distinct_titles_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_late_files_counted_against_brute_force(spark):
+    """Many files per dump landing out of order; the rows are made up for the test."""
+    import datetime as dt
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for d in range(6):
+        dump = dt.date(2026, 1 + d, 1)
+        for f in range(5):
+            landed = dt.datetime(2026, 1 + d, 2) + dt.timedelta(days=rnd.randint(-40, 40),
+                                                                minutes=rnd.randint(0, 999))
+            rows.append((dump, f"b/{d}/{f}", 1, "tt0000001", None, None, None, None, None, None,
+                         None, None, landed))
+    schema = ("dump_date date, src_file string, line_no bigint, tconst string, titleType string, "
+              "primaryTitle string, originalTitle string, isAdult string, startYear string, "
+              "endYear string, runtimeMinutes string, genres string, loaded_at timestamp")
+    basics = spark.createDataFrame(rows, schema)
+    ratings = spark.createDataFrame([], "dump_date date, src_file string, line_no bigint, "
+                                        "tconst string, averageRating string, numVotes string, "
+                                        "loaded_at timestamp")
+    want = {}
+    for fd, fs, *_, fl in rows:
+        n = sum(1 for gd, gs, *_, gl in rows if gd > fd and gl < fl)
+        if n:
+            want[fs] = n
+    got = {r.src_file: r.newer_landed_before for r in hi.late_dump_files(basics, ratings).collect()}
+    assert got == want and want
