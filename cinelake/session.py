@@ -12,7 +12,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "cinelake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  split_bytes: str = "256m", shuffle_bytes: str = "256m") -> SparkSession:
     """A session tuned for the catalog jobs.
 
     Adaptive execution re-plans joins at run time: a join side whose measured
@@ -20,6 +21,11 @@ def build_session(app_name: str = "cinelake", master: str | None = None,
     sort-merge joins, and skewed partitions are split. Streaming state (one
     entry per title and feed) is kept in RocksDB, off the JVM heap, with
     changelog checkpointing so each micro-batch uploads only its changes.
+
+    Input splits and post-shuffle partitions aim at ``split_bytes`` and
+    ``shuffle_bytes``; adaptive execution starts from ``shuffle_partitions``
+    (set it high on a large cluster, for example a few times the cores) and
+    coalesces small partitions, so one setting serves small and huge inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +35,8 @@ def build_session(app_name: str = "cinelake", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.files.maxPartitionBytes", split_bytes)
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffle_bytes)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
