@@ -401,7 +401,7 @@ WITH a AS (
   SELECT 'ratings', src_file, dump_date, loaded_at, line_no, tconst,
     (tconst = '' AND {' AND '.join(f"{f} IS NULL" for f in _R)}),
     ({' OR '.join(f"{f} IS NULL" for f in _R)}) FROM title_ratings)
-SELECT feed, src_file, min(dump_date) AS dump_date, min(loaded_at) AS landed_at,
+SELECT feed, src_file, min(dump_date) AS dump_date, CAST(min(loaded_at) AS TIMESTAMP) AS landed_at,
   count(DISTINCT line_no) AS lines, count(*) - count(DISTINCT line_no) AS repeated_lines,
   coalesce(bool_or(line_no = 1 AND (CASE WHEN starts_with(tconst, chr(65279))
     THEN substr(tconst, 2) ELSE tconst END) = 'tconst'), false) AS has_header,
@@ -417,7 +417,8 @@ WITH f AS (
   FROM title_basics GROUP BY 2
   UNION ALL
   SELECT 'ratings', src_file, min(dump_date), min(loaded_at) FROM title_ratings GROUP BY 2)
-SELECT f.feed, f.src_file, f.d AS dump_date, f.l AS landed_at, count(*) AS newer_landed_before
+SELECT f.feed, f.src_file, f.d AS dump_date, CAST(f.l AS TIMESTAMP) AS landed_at,
+       count(*) AS newer_landed_before
 FROM f JOIN f AS g ON f.feed = g.feed AND g.d > f.d AND g.l < f.l
 GROUP BY 1, 2, 3, 4
 """
