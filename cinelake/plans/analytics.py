@@ -451,13 +451,13 @@ QUALIFY pos <= 10
 
 RATED_SHARE_PER_YEAR_SQL = f"""
 SELECT year, count(*) AS movies, count(averageRating) AS rated,
-       coalesce(sum(CASE WHEN numVotes >= 0 THEN numVotes END), 0) AS votes
+       CAST(coalesce(sum(CASE WHEN numVotes >= 0 THEN numVotes END), 0) AS BIGINT) AS votes
 FROM {_YEARED} GROUP BY 1
 """
 
 RATING_HISTOGRAM_SQL = f"""
 SELECT CAST(floor(averageRating) AS BIGINT) AS bucket, count(*) AS movies,
-       coalesce(sum(CASE WHEN numVotes >= 0 THEN numVotes END), 0) AS votes
+       CAST(coalesce(sum(CASE WHEN numVotes >= 0 THEN numVotes END), 0) AS BIGINT) AS votes
 FROM {_MOVIES}
 WHERE averageRating IS NOT NULL AND NOT isnan(averageRating) AND NOT isinf(averageRating)
 GROUP BY 1

@@ -437,7 +437,7 @@ VOTES_PER_DUMP_SQL = f"""
 WITH d AS (SELECT dump_date, {_TYPED_R}
            FROM {_winner(_RATINGS_DATA, _R, "tconst, dump_date", False)})
 SELECT dump_date, count(*) AS titles, count(*) FILTER (WHERE numVotes >= 0) AS voted_titles,
-       coalesce(sum(numVotes) FILTER (WHERE numVotes >= 0), 0) AS total_votes,
+       CAST(coalesce(sum(numVotes) FILTER (WHERE numVotes >= 0), 0) AS BIGINT) AS total_votes,
        avg(averageRating) FILTER (WHERE averageRating IS NOT NULL AND NOT isnan(averageRating))
          AS mean_rating
 FROM d GROUP BY 1
