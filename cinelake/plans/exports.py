@@ -46,12 +46,15 @@ def write_grouped_by_genre(df: DataFrame, path: str, order, fmt: str = "text",
                            columns=None) -> None:
     """Write rows so that each genre lies in one file, contiguously, genres ascending.
 
-    A hash shuffle on the genre places every genre in one task (and one file);
-    each task then sorts its rows by genre and the given order.
+    A hash shuffle on the genre places every genre in one task (and one file,
+    with no per-file row cap); each task then sorts its rows by genre and the
+    given order.
     """
     laid = df.repartition("genre").sortWithinPartitions("genre", *order)
     out = laid.select(*(columns or df.columns))
-    out.write.mode("errorifexists").format(fmt).save(path)
+    (out.write.mode("errorifexists").format(fmt)
+        .option("maxRecordsPerFile", 0)
+        .save(path))
 
 
 def write_recommendation_report(catalog: DataFrame, path: str) -> None:
