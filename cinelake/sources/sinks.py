@@ -50,20 +50,32 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str, schema: T.StructType | None = None,
-                  sort_within: Sequence[str] = (), order_by: Sequence[str] = ()) -> None:
+                  sort_within: Sequence[str] = (), order_by: Sequence[str] = (),
+                  legacy_lists: bool = False) -> None:
     """Write a table as Parquet; required fields of ``schema`` are written as required.
 
     ``order_by`` sorts the whole result (a range shuffle: meant for small results
     such as one row per year); ``sort_within`` sorts each output file only, which
     keeps large tables free of an extra shuffle while still giving files ordered
-    by key for row-group pruning.
+    by key for row-group pruning. ``legacy_lists`` writes lists in the older
+    two-level layout that some old Parquet readers need.
     """
     out = conform(df, schema) if schema is not None else df
     if order_by:
         out = out.orderBy(*order_by)
     elif sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    out.write.mode("errorifexists").parquet(path)
+    if not legacy_lists:
+        out.write.mode("errorifexists").parquet(path)
+        return
+    spark = df.sparkSession
+    key = "spark.sql.parquet.writeLegacyFormat"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        out.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(key, before)
 
 
 def write_lines(df: DataFrame, path: str, column: str = "value") -> None:

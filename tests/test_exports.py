@@ -129,3 +129,18 @@ def test_catalog_by_year_folders_round_trip(spark, odd):
     assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
     years = {r.startYear for r in cat.select("startYear").distinct().collect()}
     assert None in years and "19xx" in years
+
+
+def test_nested_ranking_round_trips_in_both_list_layouts(spark, sf0001):
+    from cinelake.schemas import TOP_RATED_SCHEMA
+    from cinelake.sources.sinks import write_parquet
+    ranking = mv.top_rated_per_year(lake.read_catalog(spark, sf0001))
+    for legacy in (False, True):
+        path = scratch_path(spark, f"ranking-{legacy}")
+        write_parquet(ranking, path, TOP_RATED_SCHEMA, order_by=["year"], legacy_lists=legacy)
+        back = spark.read.parquet(path)
+        assert back.exceptAll(ranking).count() == 0 and ranking.exceptAll(back).count() == 0
+        part = next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet"))
+        layout = str(pq.ParquetFile(part).schema)
+        assert ("repeated group field_id=-1 array" in layout) == legacy
+        assert ("repeated group field_id=-1 list" in layout) == (not legacy)
