@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from .plans import catalog, exports, history, lines, movies
 from .schemas import MOST_VOTED_SCHEMA, MOVIES_PER_YEAR_SCHEMA
 from .session import build_session
-from .sources.sinks import write_parquet
+from .sources.sinks import write_lines, write_parquet
 from .sources.text import read_basics_tsv, read_ratings_tsv
 
 
@@ -101,6 +101,25 @@ def cmd_compact_log(spark, a):
     print(f"compacted through batch {compact(spark, a.log)}")
 
 
+def lake_jobs() -> dict:
+    """Every ``<name>_job(spark, folder)`` of the plan modules, by name."""
+    from .plans import analytics, graphs, learn, similar
+    jobs = {}
+    for module in (catalog, lines, movies, analytics, history, exports, graphs, similar, learn):
+        for attr in dir(module):
+            if attr.endswith("_job") and not attr.startswith("_"):
+                jobs[attr[: -len("_job")]] = getattr(module, attr)
+    return jobs
+
+
+def cmd_run(spark, a):
+    df = lake_jobs()[a.job](spark, a.tables)
+    if a.format == "json":
+        write_lines(exports.plain_json(df), a.output)
+    else:
+        write_parquet(df, a.output)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="cinelake", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master; default from spark-submit")
@@ -155,6 +174,12 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--format", choices=["parquet", "tsv"], default="tsv")
     s.add_argument("--continuous", action="store_true",
                    help="keep running; by default process the landed files and stop")
+    s = add("run", cmd_run, "run any job over a lake folder of title tables")
+    s.add_argument("job", choices=sorted(lake_jobs()))
+    s.add_argument("--tables", required=True,
+                   help="folder holding title_basics/title_ratings/title_catalog.parquet")
+    s.add_argument("--output", required=True)
+    s.add_argument("--format", choices=["parquet", "json"], default="parquet")
     s = add("stream-snapshot", cmd_stream_snapshot, "write the current catalog of a change log")
     s.add_argument("--log", required=True)
     s.add_argument("--output", required=True)
