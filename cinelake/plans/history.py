@@ -301,7 +301,7 @@ def refresh_catalog_store(spark: SparkSession, store: str, basics: DataFrame, ra
     return nxt
 
 
-AS_OF_CHECK_DATE = "2026-09-15"
+DEFAULT_AS_OF = "2026-09-15"
 
 _B = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
       "runtimeMinutes", "genres"]
@@ -444,7 +444,7 @@ FROM d GROUP BY 1
 """
 
 CATALOG_AS_OF_SQL = f"""
-WITH {_newest_typed_sql(f"WHERE dump_date <= DATE '{AS_OF_CHECK_DATE}'")}
+WITH {_newest_typed_sql(f"WHERE dump_date <= DATE '{DEFAULT_AS_OF}'")}
 SELECT coalesce(nb.tconst, nr.tconst) AS tconst, {', '.join(f"nb.{c}" for c in _B[:-1])},
   CASE WHEN nb.tconst IS NULL THEN NULL ELSE nb.genres END AS genres,
   nr.averageRating, nr.numVotes
@@ -508,7 +508,7 @@ def approx_distinct_titles_per_year_job(spark: SparkSession, root: str) -> DataF
     return approx_distinct_titles_per_year(lake.read_basics(spark, root))
 
 
-def catalog_as_of_job(spark: SparkSession, root: str, as_of: str = AS_OF_CHECK_DATE) -> DataFrame:
+def catalog_as_of_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return catalog_as_of(lake.read_basics(spark, root), lake.read_ratings(spark, root), as_of)
 
 
