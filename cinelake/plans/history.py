@@ -207,12 +207,28 @@ def late_dump_files(basics: DataFrame, ratings: DataFrame) -> DataFrame:
                         F.col("newer_landed_before").cast("long").alias("newer_landed_before")))
 
 
-def approx_distinct_titles_per_year(basics: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct title ids per raw start year, from a HyperLogLog++ sketch."""
+def approx_distinct_titles_per_year(basics: DataFrame, rsd: float = 0.01,
+                                    exact_below: int = 2000) -> DataFrame:
+    """Distinct title ids per raw start year: a sketch for large years, exact for small ones.
+
+    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
+    year in one partial aggregate of bounded memory. A sketch cannot promise a
+    small relative error on a handful of ids (one register collision among 9
+    ids is an 11% error), so years whose estimate is below ``exact_below`` are
+    counted exactly in a second aggregate restricted to them; above it the
+    sketch's error is a small fraction of its 5-sigma bound.
+    """
     lines = dumps.data_lines(basics.select("line_no", "tconst", *BASICS_FIELDS), BASICS_FIELDS)
-    lines = lines.where(F.col("startYear").isNotNull() & (F.col("startYear") != F.lit("\\N")))
-    return lines.groupBy(F.col("startYear").alias("start_year")).agg(
-        F.approx_count_distinct("tconst", rsd).cast("double").alias("titles"))
+    lines = (lines.where(F.col("startYear").isNotNull() & (F.col("startYear") != F.lit("\\N")))
+                  .select(F.col("startYear").alias("start_year"), "tconst"))
+    estimate = lines.groupBy("start_year").agg(
+        F.approx_count_distinct("tconst", rsd).alias("estimate"))
+    small = estimate.where(F.col("estimate") < F.lit(exact_below)).select("start_year")
+    exact = (lines.join(small, "start_year", "left_semi").distinct()
+                  .groupBy("start_year").agg(F.count(F.lit(1)).alias("exact")))
+    return (estimate.join(exact, "start_year", "left")
+                    .select("start_year",
+                            F.coalesce("exact", "estimate").cast("double").alias("titles")))
 
 
 def newest_lines(lines: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:

@@ -29,7 +29,9 @@ def test_against_sql(spark, request, folder, job, sql):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
-def test_approx_distinct_titles_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd"])
+def test_approx_distinct_titles_within_five_percent(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     exact = dict(duck(sf001).execute(
         "SELECT startYear, count(DISTINCT tconst) FROM title_basics WHERE line_no <> 1 "
         "AND startYear IS NOT NULL AND startYear <> '\\N' GROUP BY 1").fetchall())
