@@ -13,12 +13,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "cinelake", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  split_bytes: str = "256m", shuffle_bytes: str = "256m") -> SparkSession:
+                  split_bytes: str = "256m", shuffle_bytes: str = "256m",
+                  broadcast_bytes: str = "64m") -> SparkSession:
     """A session tuned for the catalog jobs.
 
     Adaptive execution re-plans joins at run time: a join side whose measured
-    size is under the broadcast threshold is broadcast, larger sides stay
-    sort-merge joins, and skewed partitions are split. Streaming state (one
+    size is under ``broadcast_bytes`` is broadcast, larger sides stay
+    sort-merge joins, and skewed partitions are split. Broadcasts chosen from
+    file-size estimates before anything runs are switched off, so only sides
+    whose size has been measured are ever broadcast (explicit hints on tables
+    of a known bound still apply). Streaming state (one
     entry per title and feed) is kept in RocksDB, off the JVM heap, with
     changelog checkpointing so each micro-batch uploads only its changes.
 
@@ -34,6 +38,8 @@ def build_session(app_name: str = "cinelake", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+               .config("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_bytes)
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.files.maxPartitionBytes", split_bytes)
                .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffle_bytes)
