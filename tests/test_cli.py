@@ -49,3 +49,12 @@ def test_quarantine_writes_valid_and_bad_lines(spark, sf0001, tmp_path):
     distinct = basics.where("line_no <> 1").dropDuplicates(["src_file", "line_no"]).count()
     assert v.count() + b.count() == distinct
     assert v.join(b, ["src_file", "line_no"]).count() == 0
+
+
+def test_run_any_job_over_a_lake_folder(spark, sf0001, tmp_path):
+    from cinelake.plans import movies
+    out = str(tmp_path / "mpy")
+    assert _run("run", "movies_per_year", "--tables", sf0001, "--output", out).returncode == 0
+    got = spark.read.parquet(out)
+    want = movies.movies_per_year_job(spark, sf0001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
