@@ -144,3 +144,13 @@ def test_nested_ranking_round_trips_in_both_list_layouts(spark, sf0001):
         layout = str(pq.ParquetFile(part).schema)
         assert ("repeated group field_id=-1 array" in layout) == legacy
         assert ("repeated group field_id=-1 list" in layout) == (not legacy)
+
+
+def test_text_report_sink_writes_key_tab_value(spark, tmp_path):
+    from cinelake.sources.sinks import write_text_report
+    df = spark.createDataFrame([("Drama ::: A :: 8.0", "--->\tB :: 7.5"), ("k", "v")], "k string, v string")
+    path = str(tmp_path / "report")
+    write_text_report(df, path, "k", "v")
+    lines = sorted(line for f in os.listdir(path) if f.startswith("part-")
+                   for line in open(os.path.join(path, f), encoding="utf-8").read().splitlines())
+    assert lines == ["Drama ::: A :: 8.0\t--->\tB :: 7.5", "k\tv"]
