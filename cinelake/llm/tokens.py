@@ -16,6 +16,7 @@ import atexit
 import heapq
 import json
 import os
+import re
 import shutil
 import tempfile
 import unicodedata
@@ -29,12 +30,15 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..sources.lake import read_table
 
 CHUNK_CHARS = 1_000_000
 CACHED_WORDS = 300_000
 
+_RARE = re.compile("[^\x00-\u052f]")
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
@@ -135,6 +139,8 @@ class WordTokenizer:
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        library = Tokenizer.from_file(path)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace("\\s", "\\p{White_Space}")
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
@@ -143,8 +149,8 @@ class WordTokenizer:
         self.inner = [vocab[x] for x in letters]
         self.last = [vocab[x + end] for x in letters]
         self._start()
-        code = {x: b for b, x in enumerate(letters)}
-        whole = (bytes(code[x] for x in t.removesuffix(end)) for t in vocab if t.endswith(end) and t != end)
+        self.codes = {x: b for b, x in enumerate(letters)}
+        whole = (bytes(map(self.codes.__getitem__, t.removesuffix(end))) for t in vocab if t.endswith(end) and t != end)
         self.lexicon: Lexicon | None = Lexicon.compiled({w: self.merge(w) for w in whole})
         self.file = ""
 
@@ -193,6 +199,10 @@ class WordTokenizer:
         return [x for x in ids if x >= 0]
 
     def _words(self, text: str) -> list[str]:
+        if not text.isascii() and _RARE.search(text):
+            # Which rare characters are letters depends on the version of Unicode: the library decides.
+            pieces = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))
+            return [bytes(map(self.codes.__getitem__, piece)).decode("utf-8") for piece, _ in pieces]
         # Lower case goes letter by letter, so a sigma at a word's end is like any other.
         return self._split.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 

@@ -40,7 +40,7 @@ money advice, street map, green energy, farm market
 
 DICTIONARY_WORDS = 50_000
 LONGEST_WORD = 24
-BLOCKED_SHARE = 0.2
+BLOCKED_SHARE = 0.3
 CACHED_NAMES = 200_000
 
 

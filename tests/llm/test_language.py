@@ -24,12 +24,13 @@ def test_probabilities_after_a_context_sum_to_one():
         grams, contexts = [], []
         for letter in letters:
             codes, _ = _codes([context + letter + ("a" if letter == " " else "")])
-            at = len(_codes([context])[0]) - (1 if letter != " " else 1)
+            at = len(_codes([context])[0]) - 1
             runs = _runs(codes)
             grams.append([r[at] for r in runs])
             contexts.append([r[at - 1] for r in runs[:-1]])
         total = model.probability([np.array(g) for g in zip(*grams)], [np.array(c) for c in zip(*contexts)]).sum()
-        assert 0.99 < total < 1.001, (context, total)
+        # What is missing is kept for characters that the text never had.
+        assert total < 1.0001 and total + model.weights[0][0] > 0.9999, (context, total)
 
 
 def test_held_out_texts_get_their_language(spark):
