@@ -20,7 +20,6 @@ from .common import free_name
 
 #: What separates words in a text; in words, A-Z are lower-cased and other letters left as they are.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Phrases of which every place is counted, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -102,7 +101,7 @@ GENERAL = [
 
 #: A text without any of these has no detection.
 GATES = ("licen", "copyright", "reserved", "cc", "public", "warranty", "permission", "redistribut",
-         "as is", "commercial", "reproduced", "subject", "governed", "covered", "accept", "agree", " under ")
+         "provided", "commercial", "reproduced", "subject", "governed", "covered", "accept", "agree", " under ")
 
 WEIGHTS = {0: 1.0, 1: 0.75, 2: 0.4}
 PHRASE_WEIGHT = 0.5
@@ -134,14 +133,14 @@ def _places(words: Column, pattern: Column) -> Column:
     Matches are marked with two characters that no word holds, and the text is cut there.
     """
     cut = F.split(F.regexp_replace(words, pattern, F.lit(" \x01$1\x02")), "\x01")
-    sizes = F.transform(cut, lambda x: F.struct(
-        _count(x, " ").alias("all"), (_count(F.substring_index(x, "\x02", 1), " ") + 1).alias("own")))
-    start = F.struct(F.lit(-1).alias("at"), F.array().cast("array<struct<start:int,upto:int>>").alias("found"))
-    walked = F.aggregate(F.slice(sizes, 2, F.size(sizes)), F.struct(
-        (F.get(sizes, F.lit(0))["all"] - 1).alias("at"), start["found"].alias("found")),
-        lambda acc, x: F.struct((acc["at"] + x["all"]).alias("at"), F.concat(acc["found"], F.array(
-            F.struct(acc["at"].alias("start"), (acc["at"] + x["own"]).alias("upto")))).alias("found")))
-    return walked["found"]
+    pieces = F.transform(cut, lambda x: F.struct(
+        _count(x, " ").alias("all"),
+        F.when(F.contains(x, F.lit("\x02")), _count(F.substring_index(x, "\x02", 1), " ") + 1).alias("own")))
+    none = F.array().cast("array<struct<start:int,upto:int>>")
+    return F.aggregate(pieces, F.struct(F.lit(-1).alias("at"), none.alias("found")), lambda acc, x: F.struct(
+        (acc["at"] + x["all"]).alias("at"),
+        F.when(x["own"].isNull(), acc["found"]).otherwise(F.concat(acc["found"], F.array(
+            F.struct(acc["at"].alias("start"), (acc["at"] + x["own"]).alias("upto"))))).alias("found")))["found"]
 
 
 def _unsuppressed(hits: Column) -> Column:
@@ -171,15 +170,17 @@ def with_licenses(docs: DataFrame, text: str = "text", out: str = "licenses",
     numbers of words from 0, ``upto`` not included. A null text has no words.
     """
     phrases = PHRASES if phrases is None else phrases
-    low, words, hits, base = (free_name(docs, n) for n in ("low_text", "word_text", "rule_hits", "phrase_hits"))
+    low, spaced, words, hits, base = (free_name(docs, n) for n in (
+        "low_text", "spaced_text", "word_text", "rule_hits", "phrase_hits"))
     gates = [*GATES, *(p.split()[0] for p in phrases)]
-    lowered = docs.withColumn(low, F.lower(F.coalesce(text, F.lit(""))))
+    # One space before, between and after the words.
+    padded = F.regexp_replace(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), SEPARATORS, " ")
+    lowered = docs.withColumns({low: F.lower(F.coalesce(text, F.lit(""))), spaced: padded})
     any_gate = F.lit(False)
     for gate in dict.fromkeys(gates):
         any_gate = any_gate | F.contains(F.col(low), F.lit(gate.strip()))
-    plain = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    normal = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, SEPARATORS, " ")), F.lit(" "))
-    gated = lowered.withColumn(words, F.when(any_gate, normal)).drop(low)
+    plain = F.translate(spaced, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    gated = lowered.withColumn(words, F.when(any_gate, plain)).drop(low)
 
     rules = F.from_json(F.lit(json.dumps([r._asdict() for r in signature_rules()])),
                         "array<struct<priority:int,number:int,label:string,keyword:string,pattern:string>>")
@@ -203,8 +204,8 @@ def with_licenses(docs: DataFrame, text: str = "text", out: str = "licenses",
     weight = F.greatest(F.lit(0.0), F.when(F.size(places) > 0, PHRASE_WEIGHT),
                         *(F.when(best == p, w) for p, w in WEIGHTS.items()))
     return scanned.withColumn(out, F.struct(
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).alias("n_words"), places.alias("phrases"),
-        detections.alias("detections"), weight.alias("score"))).drop(words, hits, base)
+        (_count(F.col(spaced), " ") - 1).alias("n_words"), places.alias("phrases"),
+        detections.alias("detections"), weight.alias("score"))).drop(spaced, words, hits, base)
 
 
 def license_job(spark: SparkSession, folder: str) -> DataFrame:
