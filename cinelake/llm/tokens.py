@@ -35,7 +35,9 @@ from tokenizers import Tokenizer
 from ..sources.lake import read_table
 
 CHUNK_CHARS = 1_000_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+LONG_WORD = 100
+DECODED_ROWS = 500
 
 _RARE = re.compile("[^\x00-\u052f]")
 
@@ -144,7 +146,9 @@ class WordTokenizer:
         self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace("\\s", "\\p{White_Space}")
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = list(pairs)
+        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [vocab[a + b] for a, b in pairs]
         letters = byte_letters()
         self.inner = [vocab[x] for x in letters]
         self.last = [vocab[x + end] for x in letters]
@@ -178,24 +182,42 @@ class WordTokenizer:
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: of all neighbours, the pair learned first is joined first."""
         ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+        if len(ids) > LONG_WORD:
+            return self._merge_long(ids)
+        rank, never = self.ranks.get, len(self.joined)
+        order = [rank(pair, never) for pair in zip(ids, ids[1:])]
+        while order and (first := min(order)) < never:
+            i = order.index(first)
+            ids[i:i + 2] = [self.joined[first]]
+            del order[i]
+            if i:
+                order[i - 1] = rank((ids[i - 1], ids[i]), never)
+            if i < len(order):
+                order[i] = rank((ids[i], ids[i + 1]), never)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue, whose cost grows little faster than the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        merges = self.merges
-        queue = [(m[0], i, ids[i], ids[i + 1], m[1]) for i in range(len(ids) - 1)
-                 if (m := merges.get((ids[i], ids[i + 1])))]
-        heapq.heapify(queue)
+        queue: list[tuple[int, int, int, int]] = []
+
+        def offer(i: int, j: int) -> None:
+            if i >= 0 and j < len(ids) and (rank := self.ranks.get((ids[i], ids[j]))) is not None:
+                heapq.heappush(queue, (rank, i, ids[i], ids[j]))
+
+        for i in range(len(ids) - 1):
+            offer(i, i + 1)
         while queue:
-            _, i, left, right, joined = heapq.heappop(queue)
+            rank, i, left, right = heapq.heappop(queue)
             j = after[i]
             if ids[i] != left or j >= len(ids) or ids[j] != right:
                 continue
-            ids[i], ids[j] = joined, -1
-            after[i] = k = after[j]
-            if k < len(ids):
-                before[k] = i
-                if m := merges.get((joined, ids[k])):
-                    heapq.heappush(queue, (m[0], i, joined, ids[k], m[1]))
-            if (h := before[i]) >= 0 and (m := merges.get((ids[h], joined))):
-                heapq.heappush(queue, (m[0], h, ids[h], joined, m[1]))
+            ids[i], ids[j] = self.joined[rank], -1
+            after[i] = after[j]
+            if after[i] < len(ids):
+                before[after[i]] = i
+            offer(i, after[i])
+            offer(before[i], i)
         return [x for x in ids if x >= 0]
 
     def _words(self, text: str) -> list[str]:
@@ -216,18 +238,17 @@ class WordTokenizer:
         for word, code, ids in zip(new, raw, self.lexicon.find(raw)):
             self._cache[word] = tuple(self.merge(code)) if ids is None else ids
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text; none for null."""
+    def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
+        """The ids of each text, in lists of some texts at a time; none for null."""
         sizes = np.cumsum([len(t or "") for t in texts])
         cuts = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS))
         for a, b in zip([0, *np.unique(cuts).tolist()], [*np.unique(cuts).tolist(), len(texts)]):
             parts = [self._marks.split(t) if self._marks and t and "<" in t else [t or ""] for t in texts[a:b]]
             words = [[[x] if i % 2 else self._words(x) for i, x in enumerate(p)] for p in parts]
             self._learn({w for p in words for own in p[::2] for w in own})
-            for p in words:
-                runs = (map(self._cache.__getitem__, own) if i % 2 == 0 else [(self.special[own[0]],)]
-                        for i, own in enumerate(p))
-                yield np.fromiter(chain.from_iterable(chain.from_iterable(runs)), np.int32)
+            yield [np.fromiter(chain.from_iterable(chain.from_iterable(
+                map(self._cache.__getitem__, own) if i % 2 == 0 else [(self.special[own[0]],)]
+                for i, own in enumerate(p))), np.int32) for p in words]
 
     def decode(self, ids: Iterable[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -245,7 +266,8 @@ def with_token_ids(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text"
     @F.pandas_udf("array<int>")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(list(shared.value.encode(texts.tolist())), dtype=object)
+            for part in shared.value.encode(texts.tolist()):
+                yield pd.Series(part, dtype=object)
 
     return docs.withColumn(out, encoded(F.col(text)))
 
@@ -257,8 +279,9 @@ def with_decoded(docs: DataFrame, tokenizer: WordTokenizer, ids: str = "ids", ou
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for lists in batches:
-            yield pd.Series([" ".join(map(tokens.value.__getitem__, x.tolist())) if x is not None else ""
-                             for x in lists], dtype=object)
+            for at in range(0, len(lists), DECODED_ROWS):
+                yield pd.Series([" ".join(map(tokens.value.__getitem__, x.tolist())) if x is not None else ""
+                                 for x in lists[at:at + DECODED_ROWS]], dtype=object)
 
     return docs.withColumn(out, decoded(F.col(ids)))
 

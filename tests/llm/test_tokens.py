@@ -42,16 +42,22 @@ def test_words_share_their_endings():
 def test_encodes_and_decodes_like_the_library(own, theirs, parts):
     text = "".join(parts)
     want = theirs.encode(text, add_special_tokens=False).ids
-    (got,) = own.encode([text])
+    ((got,),) = own.encode([text])
     assert got.tolist() == want
     assert own.decode(want) == theirs.decode(want, skip_special_tokens=False)
 
 
+@given(st.text("abehinrst", min_size=2, max_size=60))
+def test_long_words_are_merged_like_short_ones(own, word):
+    ids = [own.inner[b] for b in word[:-1].encode()] + [own.last[ord(word[-1])]]
+    assert own._merge_long(ids) == own.merge(word.encode())
+
+
 def test_long_words_and_many_texts(own, theirs, monkeypatch):
     monkeypatch.setattr("cinelake.llm.tokens.CHUNK_CHARS", 100)
     monkeypatch.setattr("cinelake.llm.tokens.CACHED_WORDS", 5)
     texts = ["abcde" * 3000, "=" * 5000, "", None, *(f"word{i} thing the tion{i % 7}" for i in range(200))]
-    assert [x.tolist() for x in own.encode(texts)] == [theirs.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for part in own.encode(texts) for x in part] == [theirs.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 def test_columns(spark, own):
