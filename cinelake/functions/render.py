@@ -32,7 +32,7 @@ def _tag_name(dtype: T.DataType) -> str:
 def _encode(c: Column, dtype: T.DataType) -> Column:
     """The bare encoding of a value: records recurse, list elements are encoded in turn."""
     if isinstance(dtype, T.StructType):
-        return F.struct(*[_field(c[f.name], f).alias(f.name) for f in dtype.fields])
+        return F.when(c.isNotNull(), F.struct(*[_field(c[f.name], f).alias(f.name) for f in dtype.fields]))
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.StructType, T.ArrayType)):
         elem = dtype.elementType
         return F.transform(c, lambda e: _encode(e, elem))

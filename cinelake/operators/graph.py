@@ -61,8 +61,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return cut
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of an edge, component = smallest node.
 
     Nodes are compared in their natural order (strings by code point). Nodes
@@ -77,11 +76,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          & (F.col("u") != F.col("v")))
                   .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                   .distinct())
-    for _ in range(max_rounds):
-        if _is_stars(e):
-            break
+    while not _is_stars(e):
         e = _cut(_small_star(_large_star(e)))
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

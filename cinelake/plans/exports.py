@@ -79,8 +79,7 @@ def write_genre_sorted(catalog: DataFrame, path: str) -> None:
 
 def write_catalog_by_year(catalog: DataFrame, path: str) -> None:
     """Write the catalog with one folder per verbatim ``startYear`` value."""
-    write_by_folder(catalog.select(*CATALOG_SCHEMA.fieldNames()), path, "startYear",
-                    spread_by="tconst")
+    write_by_folder(catalog.select(*CATALOG_SCHEMA.fieldNames()), path, "startYear")
 
 
 def read_catalog_by_year(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ def genre_components(catalog: DataFrame) -> DataFrame:
                    .where(F.size("s") >= F.lit(1)).distinct())
     nodes = sets.select(F.explode("s").alias("genre")).distinct()
     edges = sets.where(F.size("s") >= F.lit(2)).select(
-        F.explode(F.slice("s", 2, 1 << 30)).alias("src"), F.col("s")[0].alias("dst"))
+        F.explode(F.slice("s", 2, F.size("s"))).alias("src"), F.col("s")[0].alias("dst"))
     comp = connected_components(edges)
     return (nodes.join(comp, nodes["genre"] == comp["node"], "left")
                  .select("genre", F.coalesce("component", "genre").alias("component")))
@@ -77,8 +77,8 @@ def title_duplicate_clusters(catalog: DataFrame) -> DataFrame:
     edges = cand.join(stats, "dst").where(useful).select("src", "dst")
     comp = connected_components(edges)
     members = comp.where(F.col("node").startswith("0")).select(
-        F.substring("node", 2, 1 << 30).alias("tconst"),
-        F.substring("component", 2, 1 << 30).alias("cluster_id"))
+        F.expr("substring(node, 2)").alias("tconst"),
+        F.expr("substring(component, 2)").alias("cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (members.join(sizes, "cluster_id").where(F.col("cluster_size") >= F.lit(2))
                    .select("tconst", "cluster_id", "cluster_size"))

@@ -207,28 +207,17 @@ def late_dump_files(basics: DataFrame, ratings: DataFrame) -> DataFrame:
                         F.col("newer_landed_before").cast("long").alias("newer_landed_before")))
 
 
-def approx_distinct_titles_per_year(basics: DataFrame, rsd: float = 0.01,
-                                    exact_below: int = 2000) -> DataFrame:
-    """Distinct title ids per raw start year: a sketch for large years, exact for small ones.
-
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    year in one partial aggregate of bounded memory. A sketch cannot promise a
-    small relative error on a handful of ids (one register collision among 9
-    ids is an 11% error), so years whose estimate is below ``exact_below`` are
-    counted exactly in a second aggregate restricted to them; above it the
-    sketch's error is a small fraction of its 5-sigma bound.
+def approx_distinct_titles_per_year(basics: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Distinct title ids per raw start year, estimated by a sketch of ``2 ** sketch_bits`` registers.
+
+    One partial aggregate of bounded memory. A sketch counts small years exactly
+    and errs by less than one per cent on large ones.
     """
     lines = dumps.data_lines(basics.select("line_no", "tconst", *BASICS_FIELDS), BASICS_FIELDS)
-    lines = (lines.where(F.col("startYear").isNotNull() & (F.col("startYear") != F.lit("\\N")))
-                  .select(F.col("startYear").alias("start_year"), "tconst"))
-    estimate = lines.groupBy("start_year").agg(
-        F.approx_count_distinct("tconst", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < F.lit(exact_below)).select("start_year")
-    exact = (lines.join(small, "start_year", "left_semi").distinct()
-                  .groupBy("start_year").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, "start_year", "left")
-                    .select("start_year",
-                            F.coalesce("exact", "estimate").cast("double").alias("titles")))
+    return (lines.where(F.col("startYear").isNotNull() & (F.col("startYear") != F.lit("\\N")))
+                 .groupBy(F.col("startYear").alias("start_year"))
+                 .agg(F.hll_sketch_estimate(F.hll_sketch_agg("tconst", F.lit(sketch_bits)))
+                      .cast("double").alias("titles")))
 
 
 def newest_lines(lines: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
@@ -305,15 +294,19 @@ def refresh_catalog_store(spark: SparkSession, store: str, basics: DataFrame, ra
 
     The store keeps every version (see ``VersionedTable``): readers see the
     old or the new catalog, never a partial one, and the previous version
-    stays readable. Rerunning with the same dumps writes an equal catalog.
+    stays readable. Dumps that change nothing commit nothing. If another refresh
+    commits first, this one fails and can be run again.
     """
     table = VersionedTable(spark, store)
     current = table.latest_version()
     base = table.read(current) if current is not None else initial
     if base is None:
         base = spark.createDataFrame([], CATALOG_SCHEMA)
+    elif current is not None and catalog_diff(base, basics, ratings).isEmpty():
+        return current
     nxt = 0 if current is None else current + 1
-    table.commit(conform(refresh_catalog(base, basics, ratings), CATALOG_SCHEMA), nxt)
+    if not table.commit(conform(refresh_catalog(base, basics, ratings), CATALOG_SCHEMA), nxt):
+        raise RuntimeError(f"another refresh has committed version {nxt} of {store}")
     return nxt
 
 

@@ -34,8 +34,7 @@ def held_out(c: str = "tconst", share: float = 0.2, seed: int = 17):
 def _title_features(catalog: DataFrame) -> DataFrame:
     """Numeric and categorical inputs shared by the catalog models; missing numbers get flags."""
     year = year_or_null("startYear")
-    runtime = F.when((F.col("runtimeMinutes") > 0) & (F.col("runtimeMinutes") < 100000),
-                     F.col("runtimeMinutes"))
+    runtime = F.when(F.col("runtimeMinutes") > 0, F.col("runtimeMinutes"))
     return catalog.select(
         "*",
         F.coalesce(F.lower(F.trim("titleType")), F.lit("unknown")).alias("type_key"),
@@ -75,7 +74,7 @@ def rating_prediction(catalog: DataFrame) -> DataFrame:
     """Predicted ratings of titles without a rating, from a model fit on the rated titles."""
     feats = _title_features(catalog)
     model = rating_model(_rated(catalog))
-    unrated = feats.where(F.col("averageRating").isNull() & F.col("titleType").isNotNull())
+    unrated = feats.where(F.col("averageRating").isNull())
     scored = model.transform(unrated)
     return scored.select("tconst", "titleType",
                          F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(10.0))
@@ -192,7 +191,7 @@ def movie_clusters(catalog: DataFrame, k: int = 12, seed: int = 5) -> DataFrame:
     model = pipe.fit(feats)
     out = model.transform(feats)
     return out.select("tconst", F.col("cluster").cast("long").alias("cluster"), "averageRating",
-                      "numVotes", "runtimeMinutes", F.col("year_f").cast("long").alias("year"),
+                      "numVotes", "runtimeMinutes", F.when(F.col("year_missing") == 0, F.col("year_f")).cast("long").alias("year"),
                       "genres")
 
 

@@ -30,8 +30,9 @@ def _required(c: Column, name: str, dtype: T.DataType) -> Column:
 
 def _conform(c: Column, name: str, dtype: T.DataType, nullable: bool) -> Column:
     if isinstance(dtype, T.StructType):
-        c = F.struct(*[_conform(c[f.name], f.name, f.dataType, f.nullable).alias(f.name)
-                       for f in dtype.fields])
+        record = F.struct(*[_conform(c[f.name], f.name, f.dataType, f.nullable).alias(f.name)
+                            for f in dtype.fields])
+        c = F.when(c.isNotNull(), record) if nullable else record
     elif isinstance(dtype, T.ArrayType):
         elem = dtype.elementType
         c = F.transform(c, lambda e: _conform(e, f"{name} element", elem, dtype.containsNull))
@@ -88,27 +89,20 @@ def write_text_report(df: DataFrame, path: str, key: str, value: str) -> None:
     write_lines(df.select(F.concat_ws("\t", F.col(key), F.col(value)).alias("value")), path)
 
 
-def write_by_folder(df: DataFrame, path: str, column: str, rows_per_file: int = 2_000_000,
-                    spread_by: str | None = None) -> None:
-    """One folder per distinct value of ``column``; rows keep every other column.
+def write_by_folder(df: DataFrame, path: str, column: str) -> None:
+    """One folder per distinct value of ``column``; rows keep all columns.
 
-    Each value is spread over ceil(rows / ``rows_per_file``) writer tasks, by a
-    hash of ``spread_by`` (or of the whole row): a value holding a large share
-    of the rows is written by many tasks in parallel, while small values get
-    one file each. The per-value row counts come from one partial aggregate of
-    a single column. Values are read back verbatim by ``read_by_folder``; a null
-    value goes to the default partition folder.
+    Folders are named by a copy of the value with a letter before it, since Spark
+    would read an empty text back as null and a number-like one as a number; null
+    has the default folder. Adaptive execution deals the rows out by folder and
+    splits a large one over several writers.
     """
-    sizes = df.groupBy(F.col(column).alias("_value")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_spread"))
-    salt_of = [F.col(spread_by)] if spread_by else [F.col(c) for c in df.columns]
-    salted = (df.join(sizes, F.col(column).eqNullSafe(F.col("_value")), "left")
-                .select(*df.columns, F.pmod(F.xxhash64(*salt_of), F.col("_spread")).alias("_salt")))
-    (salted.repartition(F.col(column), F.col("_salt"))
-           .drop("_salt")
-           .write.mode("errorifexists")
-           .partitionBy(column)
-           .parquet(path))
+    folder = f"{column}_folder"
+    (df.withColumn(folder, F.concat(F.lit("v"), F.col(column).cast("string")))
+       .hint("rebalance", folder)
+       .write.mode("errorifexists")
+       .partitionBy(folder)
+       .parquet(path))
 
 
 def read_by_folder(spark, path: str, schema: T.StructType) -> DataFrame:

@@ -58,3 +58,20 @@ def test_run_any_job_over_a_lake_folder(spark, sf0001, tmp_path):
     got = spark.read.parquet(out)
     want = movies.movies_per_year_job(spark, sf0001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_each_report_command_writes_its_jobs_result(spark, sf0001, tmp_path):
+    from cinelake.plans import movies
+    source = os.path.join(sf0001, "title_catalog.parquet")
+    catalog = spark.read.parquet(source)
+    for command, job in (("most-voted-per-year", movies.most_voted_per_year),
+                         ("top-rated-per-year", movies.top_rated_per_year)):
+        out = str(tmp_path / command)
+        assert _run(command, "--input", source, "--output", out).returncode == 0
+        assert sorted(spark.read.parquet(out).collect(), key=str) == sorted(job(catalog).collect(), key=str)
+    report, lines = str(tmp_path / "report"), str(tmp_path / "json")
+    assert _run("recommendation-report", "--input", source, "--output", report).returncode == 0
+    assert spark.read.text(report).count() == movies.genre_recommendations(catalog).count()
+    assert _run("to-json", "--schema", "catalog", "--input", source, "--output", lines).returncode == 0
+    ids = {r.tconst for r in spark.read.json(lines).collect()}
+    assert ids == {r.tconst for r in catalog.select("tconst").collect()}

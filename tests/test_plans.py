@@ -55,11 +55,15 @@ def test_versioned_refresh_keeps_previous_version(spark, sf0001, tmp_path):
     b, r = lake.read_basics(spark, sf0001), lake.read_ratings(spark, sf0001)
     initial = lake.read_catalog(spark, sf0001)
     v0 = history.refresh_catalog_store(spark, store, b, r, initial)
-    v1 = history.refresh_catalog_store(spark, store, b, r)
+    assert history.refresh_catalog_store(spark, store, b, r) == v0 == 0
     t = VersionedTable(spark, store)
-    assert (v0, v1) == (0, 1) and t.versions() == [0, 1]
+    assert t.versions() == [0]
+    later = r.where("tconst like 'tt%' and line_no > 1").limit(1).selectExpr(
+        "date'2027-01-01' as dump_date", "'new' as src_file", "line_no", "tconst", "'9.9' as averageRating",
+        "'123456789' as numVotes", "loaded_at")
+    assert history.refresh_catalog_store(spark, store, b, r.unionByName(later)) == 1 and t.versions() == [0, 1]
     first, second = t.read(0), t.read(1)
     assert first.count() == second.count()
-    assert first.exceptAll(second).count() == 0
+    assert [row.numVotes for row in second.exceptAll(first).collect()] == [123456789]
     want = history.refresh_catalog(initial, b, r)
-    assert want.exceptAll(t.read()).count() == 0
+    assert want.exceptAll(first).count() == 0
