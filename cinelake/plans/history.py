@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.parsing import parse_double, parse_int32, decode_null
+from ..functions.parsing import parse_double, parse_int32, year_or_null, decode_null
 from ..schemas import BASICS_FIELDS, CATALOG_COLUMNS, CATALOG_SCHEMA, RATINGS_FIELDS
 from ..sources import dumps, lake
 from ..sources.sinks import conform
@@ -88,6 +88,21 @@ def vote_growth_between_dumps(ratings: DataFrame) -> DataFrame:
                         (F.col("rating") - F.col("prev_rating")).alias("rating_change"))
 
 
+def rating_drift_per_year(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mean rating change of each release year's titles from one dump to the next.
+
+    Changes are summed in whole tenths of a point, the precision of the feed, so
+    that changes which cancel give exactly 0.
+    """
+    change = F.col("rating_change")
+    tenths = vote_growth_between_dumps(ratings).where(change.isNotNull() & ~F.isnan(change)).select(
+        "tconst", "dump_date", F.round(change * 10).cast("long").alias("tenths"))
+    years = catalog.select("tconst", year_or_null("startYear").alias("year")).where(F.col("year").isNotNull())
+    return (tenths.join(years, "tconst").groupBy("year", "dump_date")
+            .agg(F.count(F.lit(1)).alias("titles"), F.sum("tenths").alias("tenths"))
+            .select("year", "dump_date", "titles", (F.col("tenths") / (F.col("titles") * 10)).alias("mean_change")))
+
+
 def new_ids_per_dump(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per feed and dump: ids seen for the first time, and ids listed again."""
     seen = _feed_lines(basics, ratings).select("feed", "tconst", "dump_date").distinct()
@@ -392,6 +407,14 @@ SELECT tconst, dump_date, prev_dump_date, numVotes AS votes, prev_votes,
 FROM p WHERE prev_dump_date IS NOT NULL
 """
 
+RATING_DRIFT_PER_YEAR_SQL = f"""
+WITH g AS ({VOTE_GROWTH_BETWEEN_DUMPS_SQL}),
+y AS (SELECT tconst, CASE WHEN regexp_full_match(startYear, '[+-]?[0-9]+') THEN TRY_CAST(startYear AS BIGINT) END AS year
+      FROM title_catalog)
+SELECT year, dump_date, count(*) AS titles, sum(round(10 * rating_change)) / (10 * count(*)) AS mean_change
+FROM g JOIN y USING (tconst) WHERE isfinite(rating_change) AND year IS NOT NULL GROUP BY ALL
+"""
+
 NEW_IDS_PER_DUMP_SQL = f"""
 WITH s AS (SELECT DISTINCT 'basics' AS feed, tconst, dump_date FROM {_BASICS_DATA}
            UNION SELECT DISTINCT 'ratings', tconst, dump_date FROM {_RATINGS_DATA}),
@@ -509,6 +532,10 @@ def vote_growth_between_dumps_job(spark: SparkSession, root: str) -> DataFrame:
     return vote_growth_between_dumps(lake.read_ratings(spark, root))
 
 
+def rating_drift_per_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_drift_per_year(lake.read_ratings(spark, root), lake.read_catalog(spark, root, ["tconst", "startYear"]))
+
+
 def votes_per_dump_job(spark: SparkSession, root: str) -> DataFrame:
     return votes_per_dump(lake.read_ratings(spark, root))
 

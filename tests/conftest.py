@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["title_basics", "title_ratings", "title_catalog"]
+TABLES = ["title_basics", "title_ratings", "title_catalog", "title_episode"]
 
 
 @pytest.fixture(scope="session")
