@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.lake import read_table
@@ -193,22 +193,25 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str =
         docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModels:
     """Models of every language that ``docs`` have labels for.
 
-    Of each language, the ``docs_per_language`` documents whose hashed ids are
-    smallest are learned from, and half as many others set the limit of rejection.
-    Rows without a label or a text take no part; of rows that repeat an id, any may.
+    Of each language, ``docs_per_language`` documents drawn by a hash of id and text
+    are learned from, and half as many others set the limit of rejection. Rows without
+    a label or a text take no part; rows equal in id and text are drawn together.
     """
+    draw = F.xxhash64(doc_id, text)
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), F.xxhash64(doc_id).alias("draw"))
-    # Ids are drawn before any text is read: a short list of bounded size for each language.
-    ranked = labelled.select("lang", "draw", F.expr("row_number() over (partition by lang order by draw)").alias("n"))
-    drawn = ranked.where(F.col("n") <= docs_per_language * 3 // 2).select(
-        F.col("lang").alias("of"), "draw", (F.col("n") > docs_per_language).alias("calibrates")).distinct()
-    sample = docs.join(F.broadcast(drawn), (F.col(lang) == F.col("of")) & (F.xxhash64(doc_id) == F.col("draw"))) \
+        F.col(lang).alias("lang"), draw.alias("draw"))
+    # A third of all documents calibrate. With both limits in the filter, each task ranks few rows before the shuffle.
+    ranked = labelled.withColumn("calibrates", F.pmod("draw", F.lit(3)) == 0).withColumn(
+        "n", F.row_number().over(Window.partitionBy("lang", "calibrates").orderBy("draw")))
+    drawn = ranked.where((F.col("n") <= docs_per_language)
+                         & (~F.col("calibrates") | (F.col("n") <= docs_per_language // 2))).select(
+        F.col("lang").alias("of"), "draw", "calibrates").distinct()
+    sample = docs.join(F.broadcast(drawn), (F.col(lang) == F.col("of")) & (draw == F.col("draw"))) \
                  .select("of", "calibrates", F.col(text).alias("text"))
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         language = rows["of"].iloc[0]
-        held = rows["calibrates"].to_numpy() & (len(rows) > 20)
+        held = rows["calibrates"].to_numpy() & (len(rows) > 20 and not rows["calibrates"].all())
         model = LanguageModels({language: CharacterModel.fitted(rows["text"][~held].tolist())})
         nats, letters = model.cross_entropy(rows["text"][held if held.any() else ~held].tolist())
         usual = nats[letters > 0, 0]
