@@ -11,8 +11,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog, exports, history, lines, movies
-from .schemas import MOST_VOTED_SCHEMA, MOVIES_PER_YEAR_SCHEMA
+from .plans import catalog, episodes, exports, history, lines, movies
+from .schemas import MOST_VOTED_SCHEMA, MOVIES_PER_YEAR_SCHEMA, SERIES_GUIDE_SCHEMA
 from .session import build_session
 from .sources.sinks import write_lines, write_parquet
 from .sources.text import read_basics_tsv, read_ratings_tsv
@@ -57,10 +57,15 @@ def cmd_recommendation_report(spark, a):
 
 
 def cmd_to_json(spark, a):
-    schemas = {"catalog": exports.CATALOG_SCHEMA, "ranking": exports.TOP_RATED_SCHEMA, "file": None}
+    schemas = {"catalog": exports.CATALOG_SCHEMA, "ranking": exports.TOP_RATED_SCHEMA,
+               "series-guide": SERIES_GUIDE_SCHEMA, "file": None}
     exports.parquet_to_json(spark, a.input, a.output, schemas[a.schema], tagged=not a.plain)
 
 
+def cmd_series_guide(spark, a):
+    episodes.write_series_guide(spark.read.parquet(a.episodes), _catalog(spark, a.catalog), a.output)
+
+
 def cmd_genre_sorted_export(spark, a):
     exports.write_genre_sorted(_catalog(spark, a.input), a.output)
 
@@ -103,9 +108,10 @@ def cmd_compact_log(spark, a):
 
 def lake_jobs() -> dict:
     """Every ``<name>_job(spark, folder)`` of the plan modules, by name."""
-    from .plans import analytics, graphs, learn, similar
+    from .plans import analytics, graphs, learn, search, similar
     jobs = {}
-    for module in (catalog, lines, movies, analytics, history, exports, graphs, similar, learn):
+    for module in (catalog, lines, movies, analytics, history, episodes, exports, graphs, search, similar,
+                   learn):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_"):
                 jobs[attr[: -len("_job")]] = getattr(module, attr)
@@ -152,8 +158,12 @@ def parser() -> argparse.ArgumentParser:
     s = add("to-json", cmd_to_json, "export a Parquet table as JSON lines")
     s.add_argument("--input", required=True)
     s.add_argument("--output", required=True)
-    s.add_argument("--schema", choices=["catalog", "ranking", "file"], default="file")
+    s.add_argument("--schema", choices=["catalog", "ranking", "series-guide", "file"], default="file")
     s.add_argument("--plain", action="store_true", help="untagged values")
+    s = add("series-guide", cmd_series_guide, "nested guide of every series' seasons and episodes")
+    s.add_argument("--episodes", required=True, help="table of episode dump lines")
+    s.add_argument("--catalog", required=True)
+    s.add_argument("--output", required=True)
     s = add("refresh-catalog", cmd_refresh_catalog, "upsert the newest dumps into a catalog store")
     s.add_argument("--store", required=True)
     s.add_argument("--basics", required=True)

@@ -2,7 +2,8 @@
 
 The tagged encoding writes every value of a required field bare and every
 value of an optional field either as null or as a one-member object named by
-its type, as in ``{"string":"x"}``, ``{"long":3}`` or ``{"array":[...]}``.
+its type, as in ``{"string":"x"}``, ``{"long":3}`` or ``{"array":[...]}``. A
+record's type has the name of its field.
 Member order follows the schema and nulls are written explicitly; a NaN
 double is written as the string ``"NaN"``.
 """
@@ -43,9 +44,8 @@ def _field(c: Column, field: T.StructField) -> Column:
     value = _encode(c, field.dataType)
     if not field.nullable:
         return value
-    if isinstance(field.dataType, T.StructType):
-        return value
-    return F.when(c.isNotNull(), F.struct(value.alias(_tag_name(field.dataType))))
+    tag = field.name if isinstance(field.dataType, T.StructType) else _tag_name(field.dataType)
+    return F.when(c.isNotNull(), F.struct(value.alias(tag)))
 
 
 def tagged_json(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+
 
 def top_k_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
              pos: str = "pos") -> DataFrame:
@@ -43,6 +45,17 @@ def collect_ranked(ranked: DataFrame, keys: Sequence[str], pos: str, fields: Seq
                       *[e[f].alias(f) for f in fields])).alias(name)))
 
 
+def broadcast_if_small(groups: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``groups`` computed once and measured, and marked for broadcast if it takes ``most_bytes`` at most.
+
+    For tables of one row per group that are joined back to all rows: a small one
+    saves the shuffle of those rows, and a larger one is joined as Spark sees fit.
+    """
+    groups = groups.persist()
+    size = groups.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(groups) if size <= most_bytes else groups
+
+
 def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                         id_col: str, fields: Sequence[str], prefix: str = "rec_") -> DataFrame:
     """Pair every row with the best other row of its group.
@@ -50,9 +63,8 @@ def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     The group's leader is paired with the runner-up and every other row with
     the leader; a group of one gives no row. Only the top two rows per group
     are ranked (with a partial group limit before the shuffle); they are then
-    joined back to every row on the group key, a join that adaptive execution
-    broadcasts when the per-group table is measured small and otherwise runs
-    as a skew-aware sort-merge join.
+    joined back to every row on the group key, without a shuffle of the rows if
+    the per-group table is measured small.
     """
     carry = [id_col] + [f for f in fields if f != id_col]
     top2 = top_k_by(df.select(*keys, *carry), keys, order, 2, pos="_pos")
@@ -60,7 +72,7 @@ def best_other_in_group(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
                    .agg(F.max(F.when(F.col("_pos") == 1, F.struct(*carry))).alias("_first"),
                         F.max(F.when(F.col("_pos") == 2, F.struct(*carry))).alias("_second"))
                    .where(F.col("_second").isNotNull()))
-    joined = df.join(leaders, list(keys), "inner")
+    joined = df.join(broadcast_if_small(leaders), list(keys), "inner")
     partner = F.when(F.col(id_col) == F.col(f"_first.{id_col}"), F.col("_second")).otherwise(
         F.col("_first"))
     return (joined.withColumn("_partner", partner)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import (FOUR_DIGITS, INT_TEXT, TITLE_ID, distinct_non_empty,
                                  first_element, is_movie, year_or_null)
-from ..operators.ranking import best_other_in_group, first_by, top_k_by
+from ..operators.ranking import best_other_in_group, broadcast_if_small, first_by, top_k_by
 from ..operators.stats import approx_quantiles, lower_median
 from ..sources import lake
 
@@ -126,7 +126,7 @@ def runtime_outliers_per_genre(catalog: DataFrame, factor: int = 3) -> DataFrame
     m = _with_genre(_movies(catalog, "tconst", "genres", "runtimeMinutes")).where(
         F.col("runtimeMinutes") > F.lit(0))
     med = lower_median(m, ["genre"], "runtimeMinutes", "genre_median")
-    return (m.join(med, "genre")
+    return (m.join(broadcast_if_small(med), "genre")
              .where(F.col("runtimeMinutes") >= F.lit(factor) * F.col("genre_median"))
              .select("genre", F.col("tconst").alias("movie_id"), "runtimeMinutes", "genre_median"))
 

@@ -1,4 +1,4 @@
-"""Episodes and their series: statistics, and links that are broken or taken twice."""
+"""Episodes and their series: a guide of seasons, statistics, and links that are broken or taken twice."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import decode_null, parse_int32
+from ..functions.render import tagged_json
+from ..schemas import SERIES_GUIDE_SCHEMA
+from ..session import scratch_path
 from ..sources import dumps, lake
+from ..sources.sinks import write_lines, write_parquet
 
 EPISODE_FIELDS = ["parentTconst", "seasonNumber", "episodeNumber"]
 SERIES_TYPES = ["tvSeries", "tvMiniSeries"]
@@ -31,6 +35,33 @@ def series_episode_stats(lines: DataFrame, catalog: DataFrame) -> DataFrame:
                  F.count("averageRating").alias("rated_episodes"), F.avg("averageRating").alias("mean_rating")))
 
 
+def series_guide(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One nested row per series: its seasons in order, and their episodes in order.
+
+    Missing numbers come last, and episodes of one number by id. ``rating`` is null
+    for an episode that the catalog has neither a rating nor votes for.
+    """
+    rated = F.col("averageRating").isNotNull() | F.col("numVotes").isNotNull()
+    known = catalog.select("tconst", F.col("primaryTitle").alias("title"),
+                           F.when(rated, F.struct("averageRating", "numVotes")).alias("rating"))
+    episode = F.struct(F.col("episode").isNull().alias("unnumbered"), "episode", F.col("tconst").alias("episode_id"),
+                       "title", "rating")
+    seasons = (newest_episodes(lines).where(F.col("parent").isNotNull()).join(known, "tconst", "left")
+               .groupBy("parent", "season").agg(F.sort_array(F.collect_list(episode)).alias("episodes")))
+    season = F.struct(F.col("season").isNull().alias("unnumbered"), "season",
+                      F.transform("episodes", lambda e: e.dropFields("unnumbered")).alias("episodes"))
+    series = seasons.groupBy("parent").agg(F.sort_array(F.collect_list(season)).alias("seasons"))
+    titles = catalog.select(F.col("tconst").alias("parent"), F.col("primaryTitle").alias("title"))
+    return series.join(titles, "parent", "left").select(
+        F.col("parent").alias("series_id"), "title",
+        F.transform("seasons", lambda s: s.dropFields("unnumbered")).alias("seasons"))
+
+
+def write_series_guide(lines: DataFrame, catalog: DataFrame, path: str) -> None:
+    """Write the guide as nested Parquet; a null rating record stays null."""
+    write_parquet(series_guide(lines, catalog), path, SERIES_GUIDE_SCHEMA)
+
+
 def episode_link_check(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for each episode and rule that its link to a series breaks.
 
@@ -72,6 +103,19 @@ FROM kept k LEFT JOIN (SELECT * FROM title_catalog WHERE NOT isnan(averageRating
 WHERE parent IS NOT NULL GROUP BY parent
 """
 
+SERIES_GUIDE_SQL = f"""
+WITH {_KEPT},
+e AS (
+  SELECT parent, season, list({{'episode': episode, 'episode_id': k.tconst, 'title': primaryTitle, 'rating':
+      CASE WHEN averageRating IS NOT NULL OR numVotes IS NOT NULL
+           THEN {{'averageRating': averageRating, 'numVotes': numVotes}} END}}
+    ORDER BY episode NULLS LAST, k.tconst) AS episodes
+  FROM kept k LEFT JOIN title_catalog c ON k.tconst = c.tconst WHERE parent IS NOT NULL GROUP BY ALL),
+s AS (SELECT parent, list({{'season': season, 'episodes': episodes}} ORDER BY season NULLS LAST) AS seasons
+      FROM e GROUP BY parent)
+SELECT parent AS series_id, primaryTitle AS title, seasons FROM s LEFT JOIN title_catalog c ON parent = c.tconst
+"""
+
 EPISODE_LINK_CHECK_SQL = f"""
 WITH {_KEPT}
 SELECT tconst, 'no_parent' AS rule, parent AS parent_id FROM kept WHERE parent IS NULL
@@ -94,3 +138,22 @@ def series_episode_stats_job(spark: SparkSession, root: str) -> DataFrame:
 def episode_link_check_job(spark: SparkSession, root: str) -> DataFrame:
     return episode_link_check(lake.read_table(spark, root, "title_episode"),
                               lake.read_catalog(spark, root, ["tconst", "titleType"]))
+
+
+def _guide_written(spark: SparkSession, root: str) -> str:
+    path = scratch_path(spark, "series-guide")
+    write_series_guide(lake.read_table(spark, root, "title_episode"),
+                       lake.read_catalog(spark, root, ["tconst", "primaryTitle", "averageRating", "numVotes"]), path)
+    return path
+
+
+def build_series_guide_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the guide to a new folder under the shared folder and reads it back."""
+    return spark.read.parquet(_guide_written(spark, root))
+
+
+def series_guide_to_json_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the guide as Parquet, reads it back and writes tagged JSON lines."""
+    out = scratch_path(spark, "series-guide-json")
+    write_lines(tagged_json(build_series_guide_job(spark, root), SERIES_GUIDE_SCHEMA), out)
+    return spark.read.text(out)

@@ -11,11 +11,13 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parsing import parse_double, parse_int32, year_or_null, decode_null
 from ..schemas import BASICS_FIELDS, CATALOG_COLUMNS, CATALOG_SCHEMA, RATINGS_FIELDS
+from ..session import scratch_path
 from ..sources import dumps, lake
-from ..sources.sinks import conform
+from ..sources.sinks import conform, write_parquet
 from ..sources.versioned import VersionedTable
 from .catalog import join_typed, typed_basics_columns, typed_ratings_columns
 
@@ -248,12 +250,32 @@ def catalog_as_of(basics: DataFrame, ratings: DataFrame, as_of: dt.date | str) -
                       newest_lines(ratings, as_of).drop("dump_date"))
 
 
-def _newest_typed(basics: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    b = newest_lines(basics).select(
-        "tconst", *[v.alias(k) for k, v in typed_basics_columns().items()])
-    r = newest_lines(ratings).select(
-        "tconst", *[v.alias(k) for k, v in typed_ratings_columns().items()])
-    return b, r
+def _typed_records(rows: DataFrame) -> DataFrame:
+    """``rows`` with their raw records ``b`` (basics) and ``r`` (ratings) typed as catalog columns; null stays null."""
+    for record, fields, typed in (("b", BASICS_FIELDS, typed_basics_columns()),
+                                  ("r", RATINGS_FIELDS, typed_ratings_columns())):
+        others = [c for c in rows.columns if c != record]
+        raw = [F.col(record)[f].alias(f) for f in fields]
+        rows = rows.select(*others, F.col(record).isNotNull().alias("_has"), *raw).select(
+            *others, F.when(F.col("_has"), F.struct(*[v.alias(k) for k, v in typed.items()])).alias(record))
+    return rows
+
+
+def _raw_records(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Data lines of both feeds as ``tconst, dump_date`` and a record ``b`` or ``r`` that starts with the dump's date."""
+    b, r = (dumps.data_lines(lines, fields).select("tconst", "dump_date", F.struct("dump_date", *fields).alias(name))
+            for lines, fields, name in ((basics, BASICS_FIELDS, "b"), (ratings, RATINGS_FIELDS, "r")))
+    return b.unionByName(r, allowMissingColumns=True)
+
+
+def _stored_and_newest(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per id: its stored row ``c`` and its newest typed lines ``b`` and ``r``, null where it has none.
+
+    One aggregate over all three inputs, so each row is shuffled once.
+    """
+    stored = catalog.select("tconst", F.struct(*CATALOG_COLUMNS[1:]).alias("c"))
+    rows = _raw_records(basics, ratings).drop("dump_date").unionByName(stored, allowMissingColumns=True)
+    return _typed_records(rows.groupBy("tconst").agg(*[F.max(x).alias(x) for x in ("b", "r", "c")]))
 
 
 def refresh_catalog(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -263,44 +285,67 @@ def refresh_catalog(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -
     row; ratings columns likewise. Applying the same dumps twice gives the
     same catalog.
     """
-    b, r = _newest_typed(basics, ratings)
-    basics_cols = list(typed_basics_columns())
-    ratings_cols = list(typed_ratings_columns())
-    b = b.select("tconst", F.struct(*basics_cols).alias("_b"))
-    r = r.select("tconst", F.struct(*ratings_cols).alias("_r"))
-    old = catalog.select("tconst", F.struct(*basics_cols).alias("_ob"),
-                         F.struct(*ratings_cols).alias("_or"))
-    merged = old.join(b, "tconst", "full").join(r, "tconst", "full")
-    bsrc = F.when(F.col("_b").isNotNull(), F.col("_b")).otherwise(F.col("_ob"))
-    rsrc = F.when(F.col("_r").isNotNull(), F.col("_r")).otherwise(F.col("_or"))
-    return merged.select("tconst", *[bsrc[c].alias(c) for c in basics_cols],
-                         *[rsrc[c].alias(c) for c in ratings_cols])
+    return _stored_and_newest(catalog, basics, ratings).select("tconst", *[
+        F.when(F.col(feed).isNotNull(), F.col(feed)[c]).otherwise(F.col("c")[c]).alias(c)
+        for feed, columns in (("b", typed_basics_columns()), ("r", typed_ratings_columns())) for c in columns])
 
 
 def catalog_diff(catalog: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Titles the newest dumps would add to the catalog or change, column by column."""
-    b, r = _newest_typed(basics, ratings)
-    basics_cols = list(typed_basics_columns())
-    ratings_cols = list(typed_ratings_columns())
-    view = (b.withColumn("_hb", F.lit(True))
-             .join(r.withColumn("_hr", F.lit(True)), "tconst", "full"))
-    old = catalog.select("tconst", *[F.col(c).alias(f"_old_{c}") for c in CATALOG_COLUMNS[1:]],
-                         F.lit(True).alias("_in_catalog"))
-    joined = view.join(old, "tconst", "left")
-
-    def differs(c: str, supplied: Column) -> Column:
-        return F.when(supplied & ~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c))
-
-    changed = F.filter(F.array(*[differs(c, F.col("_hb").isNotNull()) for c in basics_cols],
-                               *[differs(c, F.col("_hr").isNotNull()) for c in ratings_cols]),
-                       lambda x: x.isNotNull())
-    out = joined.select(
-        "tconst",
-        F.when(F.col("_in_catalog").isNull(), F.lit("added")).otherwise(F.lit("changed"))
-        .alias("change"),
-        F.when(F.col("_in_catalog").isNull(), F.array().cast("array<string>")).otherwise(changed)
-        .alias("changed_columns"))
-    return out.where((F.col("change") == F.lit("added")) | (F.size("changed_columns") > F.lit(0)))
+    changed = F.array_compact(F.array(*[
+        F.when(F.col(feed).isNotNull() & ~F.col(feed)[c].eqNullSafe(F.col("c")[c]), F.lit(c))
+        for feed, columns in (("b", typed_basics_columns()), ("r", typed_ratings_columns())) for c in columns]))
+    added = F.col("c").isNull()
+    return _stored_and_newest(catalog, basics, ratings).select(
+        "tconst", F.when(added, F.lit("added")).otherwise(F.lit("changed")).alias("change"),
+        F.when(added, F.array().cast("array<string>")).otherwise(changed).alias("changed_columns")
+    ).where((F.col("change") == F.lit("added")) | (F.size("changed_columns") > F.lit(0)))
+
+
+def catalog_history(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every state of each title's catalog row, with the dump dates from which and to which it held.
+
+    ``valid_to`` is null for the current row. Dumps that leave the typed row as it
+    was start no new period, so the rows valid on a date are the catalog as of then.
+    """
+    dated = _typed_records(_raw_records(basics, ratings).groupBy("tconst", "dump_date")
+                           .agg(F.max("b").alias("b"), F.max("r").alias("r")))
+    by_date = Window.partitionBy("tconst").orderBy("dump_date")
+    held = dated.select("tconst", "dump_date", F.struct(
+        F.last("b", ignorenulls=True).over(by_date).alias("b"),
+        F.last("r", ignorenulls=True).over(by_date).alias("r")).alias("state"))
+    row = held.select("tconst", F.col("dump_date").alias("valid_from"), F.struct(
+        *[F.col("state")[feed][c].alias(c) for feed, columns in (("b", typed_basics_columns()), ("r", typed_ratings_columns()))
+          for c in columns]).alias("row"))
+    from_date = Window.partitionBy("tconst").orderBy("valid_from")
+    changes = row.withColumn("before", F.lag("row").over(from_date)).where(~F.col("row").eqNullSafe(F.col("before")))
+    return changes.select("tconst", "valid_from", F.lead("valid_from").over(from_date).alias("valid_to"), "row.*")
+
+
+def _as_text(column: Column, dtype: T.DataType) -> Column:
+    return F.array_join(column, ",") if isinstance(dtype, T.ArrayType) else column.cast("string")
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each catalog column whose value differs between two versions, with both values as text.
+
+    A title that a version lacks has every column null there, its id included.
+    """
+    sides = [df.select(F.col("tconst").alias("id"), F.struct(*CATALOG_COLUMNS).alias(side))
+             for df, side in ((old, "o"), (new, "n"))]
+    both = sides[0].join(sides[1], "id", "full")
+    o, n = F.col("o"), F.col("n")
+    differing = F.array_compact(F.array(*[
+        F.when(~o[f.name].eqNullSafe(n[f.name]), F.struct(
+            F.lit(f.name).alias("column_name"), _as_text(o[f.name], f.dataType).alias("old_value"),
+            _as_text(n[f.name], f.dataType).alias("new_value"))) for f in CATALOG_SCHEMA.fields]))
+    return both.select(F.col("id").alias("tconst"), F.explode(differing).alias("d")).select("tconst", "d.*")
+
+
+def stored_snapshot_diff(spark: SparkSession, store: str, old: int, new: int) -> DataFrame:
+    """``snapshot_diff`` of two versions of a catalog store, by their numbers."""
+    table = VersionedTable(spark, store)
+    return snapshot_diff(table.read(old), table.read(new))
 
 
 def refresh_catalog_store(spark: SparkSession, store: str, basics: DataFrame, ratings: DataFrame,
@@ -507,6 +552,17 @@ d AS (SELECT v.tconst, CASE WHEN c.tconst IS NULL THEN 'added' ELSE 'changed' EN
 SELECT * FROM d WHERE change = 'added' OR len(changed_columns) > 0
 """
 
+_OLD = f"WHERE dump_date <= DATE '{DEFAULT_AS_OF}'"
+_VERSIONS = ", ".join(f"""
+{name} AS (
+  WITH {_newest_typed_sql(where)} {CATALOG_REFRESH_SQL.split(_newest_typed_sql())[1]})""" for name, where in (("o", _OLD), ("n", "")))
+_TEXT_SQL = {"genres": "array_to_string({}, ',')", "averageRating": "replace(CAST({} AS VARCHAR), 'nan', 'NaN')"}
+CATALOG_SNAPSHOT_DIFF_SQL = f"WITH {_VERSIONS}" + " UNION ALL ".join(f"""
+SELECT coalesce(o.tconst, n.tconst) AS tconst, '{c}' AS column_name, {text.format(f"o.{c}")} AS old_value,
+  {text.format(f"n.{c}")} AS new_value
+FROM o FULL JOIN n ON o.tconst = n.tconst WHERE o.{c} IS DISTINCT FROM n.{c}"""
+    for c, text in ((c, _TEXT_SQL.get(c, "CAST({} AS VARCHAR)")) for c in CATALOG_COLUMNS))
+
 
 def _feeds_job(fn):
     def run(spark: SparkSession, root: str) -> DataFrame:
@@ -557,3 +613,19 @@ def catalog_refresh_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_diff_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog_diff(lake.read_catalog(spark, root), lake.read_basics(spark, root),
                         lake.read_ratings(spark, root))
+
+
+def catalog_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the catalog's history to a new folder under the shared folder and reads it back."""
+    path = scratch_path(spark, "catalog-history")
+    write_parquet(catalog_history(lake.read_basics(spark, root), lake.read_ratings(spark, root)), path)
+    return spark.read.parquet(path)
+
+
+def catalog_snapshot_diff_job(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What all dumps change in the stored catalog as refreshed with the dumps up to ``as_of``."""
+    store = scratch_path(spark, "catalog-versions")
+    feeds = [lake.read_basics(spark, root), lake.read_ratings(spark, root)]
+    until = F.col("dump_date") <= F.lit(as_of).cast("date")
+    old = refresh_catalog_store(spark, store, *(f.where(until) for f in feeds), lake.read_catalog(spark, root))
+    return stored_snapshot_diff(spark, store, old, refresh_catalog_store(spark, store, *feeds))

@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 from ..functions.parsing import decode_null, distinct_non_empty, is_movie, parse_double, parse_int32, year_or_null
 from ..sources import dumps, lake
 
+TRAINING_TITLES = 50_000
+"""About how many labelled titles the rating and genre models learn from at most."""
+
 
 def held_out(c: str = "tconst", share: float = 0.2, seed: int = 17):
     """True for a repeatable ``share`` of rows, chosen by a hash of column ``c``."""
@@ -64,6 +67,12 @@ def rating_model(train: DataFrame, iterations: int = 40) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
+def training_sample(labelled: DataFrame, titles: int = TRAINING_TITLES) -> DataFrame:
+    """About ``titles`` rows, drawn by a hash of their ids; all rows if there are fewer."""
+    share = min(titles / max(labelled.count(), 1), 1.0)
+    return labelled.where(F.pmod(F.xxhash64("tconst", F.lit("train")), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+
+
 def _rated(catalog: DataFrame) -> DataFrame:
     r = F.col("averageRating")
     return _title_features(catalog).where(r.isNotNull() & ~F.isnan(r) & r.between(1.0, 10.0)) \
@@ -73,7 +82,7 @@ def _rated(catalog: DataFrame) -> DataFrame:
 def rating_prediction(catalog: DataFrame) -> DataFrame:
     """Predicted ratings of titles without a rating, from a model fit on the rated titles."""
     feats = _title_features(catalog)
-    model = rating_model(_rated(catalog))
+    model = rating_model(training_sample(_rated(catalog)))
     unrated = feats.where(F.col("averageRating").isNull())
     scored = model.transform(unrated)
     return scored.select("tconst", "titleType",
@@ -147,7 +156,7 @@ def _top_genres(model: PipelineModel, scored: DataFrame, k: int) -> DataFrame:
 
 def genre_prediction(catalog: DataFrame, k: int = 3) -> DataFrame:
     """Up to k suggested genres, most probable first, for titles listed without genres."""
-    model = genre_model(_labelled_genres(catalog))
+    model = genre_model(training_sample(_labelled_genres(catalog)))
     unlabelled = _genre_inputs(catalog).where(
         F.col("genres").isNotNull() & (F.size("genre_set") == F.lit(0)))
     scored = _top_genres(model, model.transform(unlabelled), k)

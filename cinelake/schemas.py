@@ -52,3 +52,24 @@ TOP_RATED_SCHEMA = T.StructType([
     T.StructField("year", T.LongType(), False),
     T.StructField("ranking", T.ArrayType(RANKING_ENTRY, False), False),
 ])
+
+EPISODE_ENTRY = T.StructType([
+    T.StructField("episode", T.LongType(), True),
+    T.StructField("episode_id", T.StringType(), False),
+    T.StructField("title", T.StringType(), True),
+    T.StructField("rating", T.StructType([
+        T.StructField("averageRating", T.DoubleType(), True),
+        T.StructField("numVotes", T.LongType(), True),
+    ]), True),
+])
+
+SEASON_ENTRY = T.StructType([
+    T.StructField("season", T.LongType(), True),
+    T.StructField("episodes", T.ArrayType(EPISODE_ENTRY, False), False),
+])
+
+SERIES_GUIDE_SCHEMA = T.StructType([
+    T.StructField("series_id", T.StringType(), False),
+    T.StructField("title", T.StringType(), True),
+    T.StructField("seasons", T.ArrayType(SEASON_ENTRY, False), False),
+])

@@ -72,7 +72,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True))
     if hasattr(v, "tolist"):

@@ -1,10 +1,12 @@
 """Dump-history jobs against SQL statements of what they return."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.plans import history as hi
+from cinelake.sources import lake
 
-from .conftest import duck, assert_same_rows
+from .conftest import assert_same_rows, duck, rows_of_spark
 
 CASES = [
     (hi.unmatched_titles_job, hi.UNMATCHED_TITLES_SQL),
@@ -17,6 +19,7 @@ CASES = [
     (hi.catalog_as_of_job, hi.CATALOG_AS_OF_SQL),
     (hi.catalog_refresh_job, hi.CATALOG_REFRESH_SQL),
     (hi.catalog_diff_job, hi.CATALOG_DIFF_SQL),
+    (hi.catalog_snapshot_diff_job, hi.CATALOG_SNAPSHOT_DIFF_SQL),
     (hi.titles_missing_from_latest_dump_job, hi.TITLES_MISSING_FROM_LATEST_DUMP_SQL),
     (hi.votes_per_dump_job, hi.VOTES_PER_DUMP_SQL),
 ]
@@ -69,3 +72,28 @@ def test_late_files_counted_against_brute_force(spark):
             want[fs] = n
     got = {r.src_file: r.newer_landed_before for r in hi.late_dump_files(basics, ratings).collect()}
     assert got == want and want
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_history_gives_the_catalog_of_every_date(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    history = hi.catalog_history_job(spark, root).cache()
+    dates = [r[0] for r in lake.read_basics(spark, root, ["dump_date"]).distinct().collect()]
+    for day in dates:
+        valid = history.where((F.col("valid_from") <= F.lit(day)) & F.coalesce(F.col("valid_to") > F.lit(day), F.lit(True)))
+        assert rows_of_spark(valid.drop("valid_from", "valid_to")) == rows_of_spark(hi.catalog_as_of_job(spark, root, day))
+    periods = {}
+    for r in history.orderBy("tconst", "valid_from").collect():
+        periods.setdefault(r.tconst, []).append(r)
+    for rows in periods.values():
+        assert rows[-1].valid_to is None
+        for a, b in zip(rows, rows[1:]):
+            assert a.valid_to == b.valid_from and repr(a[3:]) != repr(b[3:])
+
+
+def test_swapped_versions_swap_the_values(spark, sf0001):
+    catalog = lake.read_catalog(spark, sf0001)
+    newer = hi.catalog_refresh_job(spark, sf0001)
+    there, back = hi.snapshot_diff(catalog, newer), hi.snapshot_diff(newer, catalog)
+    assert rows_of_spark(there) == rows_of_spark(back.select("tconst", "column_name", "new_value", "old_value"))
+    assert hi.snapshot_diff(newer, newer).isEmpty() and not there.isEmpty()

@@ -50,7 +50,7 @@ def test_null_records_stay_null(spark, tmp_path):
     assert sorted(back.collect()) == sorted(df.collect())
     first, second = (json.loads(r.value) for r in tagged_json(back.orderBy("id")).collect())
     assert first["one"] is None and first["many"] == {"array": [None, {"x": {"string": "a"}}]}
-    assert second["one"] == {"x": {"string": "b"}} and second["many"] is None
+    assert second["one"] == {"one": {"x": {"string": "b"}}} and second["many"] is None
 
 
 def test_folder_values_come_back_unchanged(spark, tmp_path):

@@ -67,3 +67,13 @@ def test_versioned_refresh_keeps_previous_version(spark, sf0001, tmp_path):
     assert [row.numVotes for row in second.exceptAll(first).collect()] == [123456789]
     want = history.refresh_catalog(initial, b, r)
     assert want.exceptAll(first).count() == 0
+
+
+def test_refresh_and_diff_shuffle_each_row_once(spark, sf001):
+    for job in (history.catalog_refresh_job, history.catalog_diff_job):
+        assert _formatted(job(spark, sf001), "simple").count("Exchange") == 1
+
+
+def test_small_group_table_is_joined_without_shuffling_movies(spark, sf001):
+    text = _formatted(movies.genre_recommendations_job(spark, sf001), "simple")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
