@@ -8,6 +8,7 @@ windows then run per title over at most one row per dump.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,12 +32,26 @@ def _feed_lines(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     return one(basics, "basics", BASICS_FIELDS).unionByName(one(ratings, "ratings", RATINGS_FIELDS))
 
 
+def _feed_ids(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every data line as ``feed, dump_date, tconst``.
+
+    Only lines with an empty id are read with all their fields, to leave out blank
+    ones; the scan of all others reads the columns it returns.
+    """
+    parts = []
+    for lines, feed, fields in ((basics, "basics", BASICS_FIELDS), (ratings, "ratings", RATINGS_FIELDS)):
+        named = lines.where((F.col("tconst") != F.lit("")) & (F.col("line_no") != F.lit(1)))
+        unnamed = dumps.data_lines(lines.where(F.col("tconst") == F.lit("")), fields)
+        parts += [part.select(F.lit(feed).alias("feed"), "dump_date", "tconst") for part in (named, unnamed)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def unmatched_titles(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ids with data lines in only one feed, and the feed that lacks them.
 
     One aggregate over the union of both feeds' ids, instead of a join.
     """
-    ids = _feed_lines(basics, ratings).select("tconst", "feed")
+    ids = _feed_ids(basics, ratings).select("tconst", "feed")
     seen = ids.groupBy("tconst").agg(
         F.max(F.col("feed") == F.lit("basics")).alias("b"),
         F.max(F.col("feed") == F.lit("ratings")).alias("r"))
@@ -107,7 +122,7 @@ def rating_drift_per_year(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def new_ids_per_dump(basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per feed and dump: ids seen for the first time, and ids listed again."""
-    seen = _feed_lines(basics, ratings).select("feed", "tconst", "dump_date").distinct()
+    seen = _feed_ids(basics, ratings).select("feed", "tconst", "dump_date").distinct()
     first = seen.withColumn("first", F.min("dump_date").over(Window.partitionBy("feed", "tconst")))
     return first.groupBy("feed", "dump_date").agg(
         F.count(F.when(F.col("first") == F.col("dump_date"), F.lit(1))).alias("new_ids"),
@@ -155,7 +170,7 @@ def titles_missing_from_latest_dump(basics: DataFrame, ratings: DataFrame) -> Da
     The newest dump per feed is one row per feed, so joining it back is a
     join against a table bounded by the number of feeds.
     """
-    seen = (_feed_lines(basics, ratings).groupBy("feed", "tconst")
+    seen = (_feed_ids(basics, ratings).groupBy("feed", "tconst")
             .agg(F.max("dump_date").alias("last_dump_date")))
     newest = seen.groupBy("feed").agg(F.max("last_dump_date").alias("_newest"))
     return (seen.join(F.broadcast(newest), "feed")

@@ -77,3 +77,8 @@ def test_refresh_and_diff_shuffle_each_row_once(spark, sf001):
 def test_small_group_table_is_joined_without_shuffling_movies(spark, sf001):
     text = _formatted(movies.genre_recommendations_job(spark, sf001), "simple")
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_id_reports_read_whole_lines_only_where_the_id_is_empty(spark, sf001):
+    text = _formatted(history.unmatched_titles_job(spark, sf001))
+    assert text.count("ReadSchema: struct<line_no:bigint,tconst:string>") == 2
