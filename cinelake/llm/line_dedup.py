@@ -1,10 +1,12 @@
-"""Removal of passages that documents share, by windows of three lines.
-
-Every run of three consecutive lines is hashed, and a hash that occurs again
-anywhere in the corpus marks a repeated passage. Its first occurrence stays, in
-the order of document id and line; all later ones go, and windows that overlap
-are merged, so a passage of any length goes as a whole. Every removed line has an
-earlier copy that stays. Lines of white space alone are not counted as lines.
+"""Removal of passages that documents share.
+
+Lines are cut at sentence ends, and every run of whole lines or sentences that is
+long enough is hashed: three lines, or sentences of over 50 words together, be they
+in one line or in several. A hash that occurs again anywhere in the corpus marks a
+repeated passage. Its first occurrence stays, in the order of document id and place;
+all later ones go, and runs that overlap are merged, so a passage of any length goes
+as a whole. Every removed sentence has an earlier copy that stays. Lines of white
+space alone are not counted as lines.
 """
 
 from __future__ import annotations
@@ -16,67 +18,111 @@ from ..sources.lake import read_table
 from .common import free_name, stored
 
 WINDOW_LINES = 3
+WINDOW_WORDS = 50
+
+#: Between two sentences of a line; the white space belongs to the first.
+SENTENCE_END = r"""(?<=[.!?…]["'”’»)\]]{0,2}[ \t]{1,3})(?=[^\s])|(?<=[。！？][”’」』）]{0,2})(?=[^\s”’」』）。！？])"""
+#: A word, or one character of a script that is written without spaces.
+WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+        r"|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sentences(text: Column) -> Column:
+    """``(line, part)`` of each sentence or blank line; the parts of a line make it up unchanged."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, n: F.transform(
+        F.split(line, SENTENCE_END), lambda part: F.struct(n.alias("line"), part.alias("part")))))
 
 
-def _line_hashes(text: Column) -> Column:
-    """``(at, h, g)`` of each line with a word: its place among all lines and two hashes."""
-    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(
-        i.alias("at"), F.xxhash64(line).alias("h"), F.xxhash64(F.lit(1), line).alias("g"),
-        line.rlike(r"[^\s]").alias("full")))
-    return F.filter(lines, lambda x: x["full"])
+def _hashed(text: Column) -> Column:
+    """``(at, line, h, g, words)`` of each sentence with a word: its place, two hashes and its length."""
+    each = F.transform(_sentences(text), lambda x, at: F.struct(
+        at.alias("at"), x["line"].alias("line"), F.xxhash64(F.rtrim(x["part"])).alias("h"),
+        F.xxhash64(F.lit(1), F.rtrim(x["part"])).alias("g"),
+        F.least(F.regexp_count(x["part"], F.lit(WORD)), F.lit(WINDOW_WORDS + 1)).alias("words")))
+    return F.filter(each, lambda x: x["words"] > 0)
 
 
-def _windows(lines: Column) -> Column:
-    """``(w, v, at)`` of every window: 128 bits of hashes and the places of its lines."""
-    n = F.greatest(F.size(lines) - (WINDOW_LINES - 1), F.lit(0))
-    runs = F.arrays_zip(*(F.slice(lines, k + 1, n).alias(f"l{k}") for k in range(WINDOW_LINES)))
+def _changes(values: Column) -> Column:
+    """Where each run of equal values begins, and the length of the array."""
+    begins = F.filter(F.sequence(F.lit(0), F.size(values) - 1),
+                      lambda i: (i == 0) | (F.get(values, i) != F.get(values, i - 1)))
+    return F.when(F.size(values) > 0, F.concat(begins, F.array(F.size(values)))).otherwise(F.array(F.lit(0)))
 
-    def window(run: Column) -> Column:
-        each = [run[f"l{k}"] for k in range(WINDOW_LINES)]
-        return F.struct(F.xxhash64(*(x["h"] for x in each)).alias("w"),
-                        F.xxhash64(*(x["g"] for x in each)).alias("v"),
-                        F.array(*(x["at"] for x in each)).alias("at"))
 
-    return F.transform(runs, window)
+def _windows(x: Column) -> Column:
+    """``(w, v, start, upto)`` of every window: 128 bits of hashes, its first and its last place."""
+    def window(a: Column, b: Column) -> Column:
+        return F.struct(F.xxhash64(F.slice(x["h"], a + 1, b - a + 1)).alias("w"),
+                        F.xxhash64(F.slice(x["g"], a + 1, b - a + 1)).alias("v"),
+                        F.get(x["at"], a).alias("start"), F.get(x["at"], b).alias("upto"))
 
+    # The sentence of each word tells where a run of so many words ends.
+    owners = F.flatten(F.transform(x["words"], lambda n, i: F.array_repeat(i, n)))
+    long = _with(owners, lambda own: F.transform(
+        F.filter(_changes(own), lambda s: s + WINDOW_WORDS < F.size(own)),
+        lambda s: window(F.get(own, s), F.get(own, s + WINDOW_WORDS))))
+    lines = _with(_changes(x["line"]), lambda begins: F.transform(
+        F.slice(begins, 1, F.greatest(F.size(begins) - WINDOW_LINES, F.lit(0))),
+        lambda a, k: window(a, F.get(begins, k + WINDOW_LINES) - 1)))
+    return F.array_distinct(F.concat(long, lines))
 
-def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, text_key, gone``: the places (from 0) of a document's lines to remove.
 
-    ``text_key`` tells apart rows that share an id. Rows equal in id and text are
-    one occurrence. Counting and finding the first occurrence are one partial
-    aggregate, so a passage on a third of all documents costs no task more than others.
+def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, text_key, gone``: the places (from 0) of a document's sentences to remove.
+
+    Blank lines have places too, and may lie among them. ``text_key`` tells apart rows
+    that share an id. Rows equal in id and text are one occurrence. Counting and finding
+    the first occurrence are one partial aggregate, so a passage on a third of all
+    documents costs no task more than others.
     """
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"),
-                        _line_hashes(F.col(text)).alias("lines"))
-    windows = stored(lines.select("doc_id", "text_key", F.explode(_windows(F.col("lines"))).alias("x"))
-                     .select("doc_id", "text_key", "x.*"), "line-windows")
-    place = F.struct("doc_id", "text_key", "at")
-    repeated = (windows.groupBy("w", "v").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-                .where(F.col("kept") != F.col("last")).drop("last"))
+    found = _with(_hashed(F.col(text)), _windows)
+    windows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"),
+                                 F.explode(found).alias("x")).select("doc_id", "text_key", "x.*"), "passages")
+    place = F.struct("doc_id", "text_key", "start")
+    repeated = (windows.groupBy("w", "v").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).drop("n"))
     return (windows.join(repeated, ["w", "v"]).where(place != F.col("kept"))
             .groupBy("doc_id", "text_key")
-            .agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("gone")))
+            .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "upto")))).alias("gone")))
+
+
+def _without(parts: Column, gone: Column) -> Column:
+    """``(text, lines)``: what is left, and the number of lines that lost a part."""
+    cut = F.filter(gone, lambda i: F.get(parts, i)["part"].rlike(r"[^\s]"))
+
+    def joined(kept: Column) -> Column:
+        def with_break(i: Column, k: Column) -> Column:
+            own = F.get(parts, i)
+            first = (k == 0) | (own["line"] == F.get(parts, F.get(kept, k - 1))["line"])
+            return F.concat(F.when(first, "").otherwise("\n"), own["part"])
+
+        return F.array_join(F.transform(kept, with_break), "")
+
+    return F.struct(_with(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), cut), joined).alias("text"),
+                    F.size(F.array_distinct(F.transform(cut, lambda i: F.get(parts, i)["line"]))).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                            out: str = "removed_lines") -> DataFrame:
-    """``docs`` with shared passages cut from ``text``, and ``out``, the number of lines cut.
+    """``docs`` with shared passages cut from ``text``, and ``out``, the number of lines cut, whole or in part.
 
     A row for every row, all other columns as they were. A null text stays null
-    and a text of fewer than three lines as it is; one that is cut as a whole
+    and a text without a shared passage as it is; one that is cut as a whole
     becomes empty. ``out`` must not be a column of ``docs``.
     """
-    d, k, g, key = (free_name(docs, n) for n in ("cut_doc", "cut_key", "cut_lines", "text_key"))
-    cuts = repeated_lines(docs, doc_id, text).toDF(d, k, g)
-    # The text is split below the join, so that picking its lines above doesn't split it again for each.
-    split = docs.withColumns({key: F.xxhash64(text), text: F.split(text, "\n")})
-    kept = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), F.col(g))
-    return (split.join(cuts, F.col(doc_id).eqNullSafe(F.col(d)) & (F.col(key) == F.col(k)), "left")
-            .withColumns({out: F.when(F.col(g).isNull(), 0).otherwise(F.size(g)),
-                          text: F.when(F.col(g).isNull(), F.array_join(text, "\n"))
-                          .otherwise(F.array_join(F.transform(kept, lambda i: F.get(F.col(text), i)), "\n"))})
-            .drop(d, k, g, key))
+    d, k, g, left = (free_name(docs, n) for n in ("cut_doc", "cut_key", "cut_places", "cut_text"))
+    cuts = repeated_sentences(docs, doc_id, text).toDF(d, k, g)
+    cut = F.when(F.col(g).isNotNull(), _with(_sentences(F.col(text)), lambda parts: _without(parts, F.col(g))))
+    return (docs.join(cuts, F.col(doc_id).eqNullSafe(F.col(d)) & (F.xxhash64(text) == F.col(k)), "left")
+            .withColumn(left, cut)
+            .withColumns({out: F.coalesce(F.col(left)["lines"], F.lit(0)),
+                          text: F.when(F.col(g).isNull(), F.col(text)).otherwise(F.col(left)["text"])})
+            .drop(d, k, g, left))
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,15 @@ def test_repeats_within_a_text_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert deduped(spark, []) == []
+
+
+def test_long_passages_of_one_or_two_lines_go(spark):
+    def words(name, n):
+        return " ".join(f"{name}{i}" for i in range(n)) + "."
+
+    a, b, c = words("a", 30), words("b", 30), words("c", 60)
+    chinese = "".join(chr(0x4E00 + i) for i in range(60)) + "。"
+    rows = [(1, f"Own one. {a} {b} Mr. J. K. Row."), (2, f"Own two. {a} {b} Rest."), (3, f"{a}\n{b}\nlast"), (4, a),
+            (5, c), (6, c), (7, f"top\n\n{c}\nMr. J. K. Row."), (8, chinese), (9, f"{chinese}own")]
+    got = deduped(spark, rows)
+    assert got == [rows[0][1], "Own two. Rest.", "last", a, c, "", "top\n\nMr. J. K. Row.", chinese, "own"]
