@@ -23,13 +23,19 @@ from ..sources.lake import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that never hold an article's text.
-DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea "
+DROPPED = frozenset("head script style noscript template nav footer aside button select textarea "
                     "iframe object svg canvas audio video dialog menu".split())
+# Those of them that end an open paragraph.
+DROPPED_BLOCKS = frozenset("nav footer aside form dialog menu".split())
+# What a head may hold; anything else ends it.
+IN_HEAD = frozenset("title meta link base script style noscript template".split())
 # Words in class, id or role that name parts around an article.
 SIDE_PARTS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar social "
     "sponsored subscribe".split())
+# A name with one of these words says what a part doesn't have, as in "no-sidebar".
+ABSENT = frozenset("no not without hide hidden".split())
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 "
     "h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -40,35 +46,34 @@ WHOLE = frozenset(("article", "main"))
 
 
 class PageTree(HTMLParser):
-    """The elements of a page in document order, without dropped ones.
+    """The elements of a page in document order; dropped ones are left without text.
 
     ``pieces`` holds the text in order, with None between blocks; an element spans
-    the elements and pieces between its start and its end.
+    the elements and pieces between its start and its end. Parts beside the article
+    are in the tree like others, so they end where HTML ends them, and which of them
+    to drop is decided when the whole page is known.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.first, self.last = ["html"], [-1], [0], [0]
-        self.chars, self.linked, self.below, self.links = [0], [0], [0], [0]
+        self.chars = [0]
         self.pieces: list[str | None] = []
         self.open = [0]
-        self.dropped: list[str] = []
+        self.never: set[int] = set()
+        self.beside: set[int] = set()
         self.feed(html)
         self.close()
         while self.open:
             self._end()
+        self._drop(self._side_parts())
+        self._count()
 
     def _end(self) -> None:
         i = self.open.pop()
         self.last[i] = len(self.pieces)
         if self.tags[i] in BLOCKS:
             self.pieces.append(None)
-        if (up := self.parents[i]) >= 0:
-            link = self.tags[i] == "a"
-            self.chars[up] += self.chars[i]
-            self.linked[up] += self.chars[i] if link else self.linked[i]
-            self.below[up] += self.below[i] + 1
-            self.links[up] += self.links[i] + link
 
     def _close(self, tags: set[str] | frozenset[str], within: set[str] | frozenset[str] = frozenset()) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -81,49 +86,99 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropped:
-            if tag == self.dropped[-1]:
-                self.dropped.append(tag)
-            return
+        if self.tags[self.open[-1]] == "head" and tag not in IN_HEAD:
+            self._end()
         if tag in VOID:
             self.pieces.append(None if tag == "hr" else " ")
             return
+        if tag == "body":
+            self._close({"head"})
         if tag in ("html", "body") and tag in (self.tags[i] for i in self.open[1:]):
             return
-        if tag in BLOCKS:
-            self._close({"p"}, BLOCKS - {"p"})
+        if tag in BLOCKS or tag in DROPPED_BLOCKS:
+            self._close({"p"}, (BLOCKS | DROPPED) - {"p"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        around = {self.tags[i] for i in self.open}
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[\s_-]+", v.lower())}
-        if (tag in DROPPED or tag == "header" and not around & WHOLE
-                or names & SIDE_PARTS and tag not in WHOLE and tag not in ("html", "body")):
-            self.pieces.append(None)
-            self.dropped.append(tag)
-            return
-        if tag in BLOCKS:
+        names = {w for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()
+                 if not (own := set(re.split("[_-]+", name))) & ABSENT for w in own}
+        number = len(self.tags)
+        if tag in DROPPED or tag == "header" and not {self.tags[i] for i in self.open} & WHOLE:
+            self.never.add(number)
+        elif tag == "form" or names & SIDE_PARTS and tag not in WHOLE and tag not in ("html", "body"):
+            self.beside.add(number)
+        if tag in BLOCKS or number in self.never or number in self.beside:
             self.pieces.append(None)
         self.parents.append(self.open[-1])
-        self.open.append(len(self.tags))
+        self.open.append(number)
         self.tags.append(tag)
         self.first.append(len(self.pieces))
-        for column in (self.last, self.chars, self.linked, self.below, self.links):
-            column.append(0)
+        self.last.append(0)
+        self.chars.append(0)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropped:
-            if tag == self.dropped[-1]:
-                self.dropped.pop()
-        elif tag not in ("html", "body"):  # what follows them still belongs to the page
-            self._close({tag}, frozenset() if tag in BLOCKS else BLOCKS)
+        if tag not in ("html", "body"):  # what follows them still belongs to the page
+            self._close({tag}, frozenset() if tag in BLOCKS or tag in DROPPED or tag == "form" else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        if not self.dropped:
-            self.pieces.append(data)
-            self.chars[self.open[-1]] += len(data) - data.count(" ") - data.count("\n")
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._end()
+        self.pieces.append(data)
+        self.chars[self.open[-1]] += len(data) - data.count(" ") - data.count("\n")
+
+    def _side_parts(self) -> set[int]:
+        """The elements to drop: all that never hold an article, and parts beside it.
+
+        A part named like one beside the article is kept if no article stands outside
+        such parts and it holds one, or more text than all that is outside them.
+        """
+        if not self.beside:
+            return self.never
+        # The nearest side part around each element, 0 for none, and -1 within what always goes.
+        part, text, whole = [0] * len(self.tags), {0: 0}, {0: False}
+        for i in range(1, len(self.tags)):
+            up = part[self.parents[i]]
+            part[i] = -1 if up < 0 or i in self.never else i if i in self.beside else up
+        for i, k in enumerate(part):
+            text[k] = text.get(k, 0) + self.chars[i]
+            whole[k] = whole.get(k, False) or self.tags[i] in WHOLE
+        parts = sorted(k for k in text if k > 0)
+        all_text, any_whole = dict(text), dict(whole)
+        for k in reversed(parts):
+            up = part[self.parents[k]]
+            all_text[up] += all_text[k]
+            any_whole[up] = any_whole[up] or any_whole[k]
+        free, found, kept = text[0], whole[0], {0}
+        for k in sorted(parts, key=lambda k: (-all_text[k], k)):
+            if part[self.parents[k]] in kept and not found and (any_whole[k] or all_text[k] > free):
+                kept.add(k)
+                free, found = free + text[k], whole[k]
+        return self.never | (self.beside - kept)
+
+    def _drop(self, parts: set[int]) -> None:
+        self.gone = [False] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            if self.gone[self.parents[i]]:
+                self.gone[i] = True
+            elif i in parts:
+                self.gone[i] = True
+                self.pieces[self.first[i]:self.last[i]] = [None] * (self.last[i] - self.first[i])
+
+    def _count(self) -> None:
+        """Characters, linked characters, tags and links in each element that stays."""
+        n = len(self.tags)
+        self.linked, self.below, self.links = [0] * n, [0] * n, [0] * n
+        for i in range(n - 1, 0, -1):
+            if self.gone[i]:
+                self.chars[i] = self.linked[i] = self.below[i] = self.links[i] = 0
+                continue
+            up, link = self.parents[i], self.tags[i] == "a"
+            self.chars[up] += self.chars[i]
+            self.linked[up] += self.chars[i] if link else self.linked[i]
+            self.below[up] += self.below[i] + 1
+            self.links[up] += self.links[i] + link
 
     def text(self, first: int, last: int) -> list[str]:
         """Blocks of text between two pieces, each in one line."""

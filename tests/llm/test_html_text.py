@@ -39,3 +39,19 @@ def test_a_row_for_every_row(spark):
     out = with_main_text(spark.createDataFrame(rows, "page_id long, html string, url string"))
     assert sorted((r["text"] for r in out.collect())) == ["", "a", "a"]
     assert with_main_text(spark.createDataFrame([], "html string")).count() == 0
+
+
+def test_dropped_parts_end_where_html_ends_them():
+    text = LONG.strip()
+    assert main_text(f"<html><head><title>T</title><body><p>{LONG}</p></body>") == text
+    assert main_text(f"<head><title>T</title><p>{LONG}") == text
+    assert main_text(f"<body><div><p class='notice'>Sale<p>{LONG}<p>{LONG}</div>") == f"{text}\n\n{text}"
+    assert main_text(f"<body><ul><li class='ad'>Sale<li>{LONG}</ul>") == text
+    assert main_text(f"<body><div><div><span class='ad'>Sale</div><p>{LONG}</p></div>") == text
+
+
+def test_a_wrapper_around_the_article_stays():
+    text = LONG.strip()
+    for start, end in (("<div class='content no-sidebar'>", "</div>"), ("<form>", "</form>"), ("<div class='page share'>", "</div>")):
+        assert main_text(f"<body>{start}<div class='ad'>Sale</div><article><p>{LONG}</p></article>{end}</body>") == text
+        assert main_text(f"<body><div>Site</div>{start}<nav>Home</nav><div><p>{LONG}</p><p>{LONG}</p></div>{end}") == f"{text}\n\n{text}"
