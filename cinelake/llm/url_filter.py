@@ -21,26 +21,56 @@ from ..sources.lake import read_table
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Names of sites to block and of ordinary ones, from which the classifier learns its words.
+#: Made-up names of sites to block, by kind: adult, gambling, medicine and goods, money, piracy, spam, advertising.
 BLOCKED_NAMES = """
-free bets, spam farm, cheap pills, casino win, adult x, ads track, online casino, poker bonus, sports betting,
-slots jackpot, porn videos, xxx tube, sex cams, hot girls, escort dating, viagra cheap, replica watches,
-payday loans, fast cash loan, win prizes, lottery winner, click track, ad server, popup ads, link farm,
-seo spam, buy followers, crack download, keygen warez, torrent free movies, miracle diet pills, bet win big,
-nude pics, gambling tips, bitcoin doubler, earn money fast, cheap meds, tracking pixel, adult dating, free porn
+sex videos, sex chat, live sex, sex cams, sex shop, sex tube, sex movies, sex toys, sex dating, free sex,
+sex stories, sex pics, xxx videos, xxx tube, xxx movies, xxx pics, free xxx, porn tube,
+porn videos, free porn, porn pics, porn stars, nude pics, nude girls, nude cams, hot girls, hot milf, milf tube,
+escort girls, escort service, city escort, adult dating, adult videos, adult cams, adult chat, adult movies, adult toys, adult shop, adult site,
+adult pics, erotic stories,
+erotic massage, hentai tube, hentai pics, fetish cams, naked girls, cam girls, hookup tonight, sexy singles,
+online casino, live casino, casino bonus, best casino, casino slots, poker online, poker bonus, poker room,
+play poker, poker stars, gambling tips, online gambling, gambling sites, gambling bonus, sports betting, betting odds,
+betting tips, live betting, sports bets, live bets, sure bets, slots jackpot, free slots, slots online, jackpot city,
+mega jackpot, lottery winner, lottery jackpot, roulette online, roulette wheel, blackjack online, bingo bonus,
+viagra online, buy viagra, generic viagra, viagra store, cialis online, buy cialis, generic cialis, diet pills,
+miracle pills, sleeping pills, pills online, pills store, cheap meds, meds online, tramadol online, xanax online,
+replica watches, replica bags, fake watches, cheap replica, fake passports, weight loss miracle,
+payday loans, payday cash, fast loans, instant loans, quick cash, fast cash, instant cash, earn cash,
+get rich quick, get rich fast, bitcoin doubler, crypto doubler, forex robot, win prizes, free prizes, prizes winner,
+warez download, warez forum, keygen download, crack keygen, serial keygen, software crack, torrent movies,
+torrent download, free torrent, pirate torrent, cracked games, cracked apps,
+link farm, click farm, content farm, bot farm, spam bot, spam mail, spam links, spam sender, spam blog, comment spam,
+email spam, forum spam, seo links, seo spam, backlinks cheap,
+buy backlinks, buy followers, buy likes, followers cheap, traffic bot, bulk mailer, malware download, phishing kit,
+ad server, ad network, ad clicks, ads server, ads network, ads delivery, popup ads, banner ads, click tracker,
+tracking pixel, user tracking, pixel tracking, track clicks, track users, popunder network, adserver
 """.replace("\n", " ").split(",")
+#: Made-up names of ordinary sites: news, learning, public life, trade, leisure, technology.
 ALLOWED_NAMES = """
-city news, public library, school garden, open science, travel guide, weather report, history museum,
-cooking recipes, local sports club, music review, book shop, health center, university press, daily times,
-art gallery, science blog, free software, garden tools, family doctor, community forum, photo archive,
-language course, world atlas, film festival, national park, law office, data journal, home repair, web design,
-train schedule, tech magazine, math lessons, wild birds, mountain hiking, video lectures, online courses,
-money advice, street map, green energy, farm market
+city news, daily news, world news, evening post, morning herald, daily times, weather report, press review, radio live,
+public library, science museum, history museum, art gallery, university press, state university, high school,
+school garden, language course, online courses, video lectures, math lessons, open science, data journal,
+medical journal, world atlas, photo archive, film archive, national archive, book review, music review,
+city council, law office, court records, tax office, health center, health advice, family doctor, dental clinic,
+children hospital, animal shelter, red cross, food bank, church community, community forum, sex education,
+book shop, garden tools, garden center, farm market, organic farm, family farm, dairy farm, wind farm, home repair,
+web design, car rental, cheap flights, hotel booking, furniture store, online store, coffee house, credit union,
+savings bank, money advice, cash register, student loans, insurance company, real estate, job search,
+travel guide, street map, train schedule, bus tickets, mountain hiking, national park, wild birds, city marathon,
+local sports club, sports results, football club, chess club, running track, race track, film festival, jazz festival,
+theater tickets, cooking recipes, bread recipes, wine tasting, hot springs, board games, video games, movie reviews,
+free software, open source, software download, linux kernel, tech magazine, computer science, cloud hosting,
+mail server, network tools, code review, developer docs, mobile apps, green energy, solar power, water works,
+prize winners, girls school, adult education, user manual, free press, free speech, bulk goods, win doors
 """.replace("\n", " ").split(",")
+#: Parts of addresses that say nothing about a site.
+NEUTRAL = frozenset("www web m mobile blog blogs http https html htm php index".split())
 
-DICTIONARY_WORDS = 50_000
+LEAST_TITLE_COUNT = 3
 LONGEST_WORD = 24
-BLOCKED_SHARE = 0.3
+BLOCKED_SHARE = 0.2
+SMOOTHING = 0.5
 CACHED_NAMES = 200_000
 
 
@@ -57,8 +87,8 @@ class AddressModel:
             w: max(frequencies.get(w, 0), total // 5000, 1) for w in words}
         self.total = math.log(sum(counts.values()))
         self.costs = {w: self.total - math.log(n) for w, n in counts.items()}
-        b, g = (sum(c.values()) + len(words) for c in (bad, good))
-        self.weights = {w: math.log((bad[w] + 1) / b) - math.log((good[w] + 1) / g) for w in words}
+        b, g = (sum(c.values()) + SMOOTHING * len(words) for c in (bad, good))
+        self.weights = {w: math.log((bad[w] + SMOOTHING) / b) - math.log((good[w] + SMOOTHING) / g) for w in words - NEUTRAL}
         self.prior = math.log(BLOCKED_SHARE / (1 - BLOCKED_SHARE))
         self._cache: dict[str, list[str]] = {}
 
@@ -88,11 +118,13 @@ class AddressModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
-def word_frequencies(texts: DataFrame, text: str, most: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The commonest words of a column and how often each occurs, counted over all rows."""
+def word_frequencies(texts: DataFrame, text: str, most: int | None = None, least: int = 1) -> dict[str, int]:
+    """The words that a column has ``least`` times or more, counted over all rows; only the ``most`` commonest if given."""
     words = texts.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,24}"), F.lit(0))).alias("w"))
-    top = words.groupBy("w").count().orderBy(F.desc("count"), "w").limit(most)
-    return {r["w"]: r["count"] for r in top.collect()}
+    counts = words.groupBy("w").count().where(F.col("count") >= least)
+    if most is not None:
+        counts = counts.orderBy(F.desc("count"), "w").limit(most)
+    return {r["w"]: r["count"] for r in counts.collect()}
 
 
 def host_of(url: Column) -> Column:
@@ -146,6 +178,6 @@ def url_verdict_job(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's address."""
     pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
     titles = pages.select(F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title", 1).alias("title"))
-    model = AddressModel(word_frequencies(titles, "title"))
+    model = AddressModel(word_frequencies(titles, "title", least=LEAST_TITLE_COUNT))
     x = with_verdict(pages.select("page_id", "url"), model)
     return x.select("page_id", *(f"address.{c}" for c in ("host", "path", "rule", "verdict", "blocked")))

@@ -1,6 +1,6 @@
 """Parts of addresses, fitting rules, split names and the classifier's verdicts."""
 
-from cinelake.llm.url_filter import AddressModel, with_verdict, word_frequencies
+from cinelake.llm.url_filter import ALLOWED_NAMES, BLOCKED_NAMES, AddressModel, with_verdict, word_frequencies
 
 
 def verdicts(spark, urls):
@@ -43,3 +43,21 @@ def test_word_frequencies_cover_all_rows(spark):
     assert word_frequencies(titles, "title") == {"the": 3, "news": 1}
     assert word_frequencies(titles, "title", most=1) == {"the": 3}
     assert word_frequencies(titles.limit(0), "title") == {}
+
+
+def test_names_that_are_not_in_the_examples():
+    model = AddressModel({"the": 900, "news": 50, "daily": 50, "tion": 30})
+    examples = {name.replace(" ", "") for name in (*BLOCKED_NAMES, *ALLOWED_NAMES)}
+    bad = ("sex", "xxx", "viagra", "poker", "gambling", "pokernight", "casinoroyal", "nudebeach", "cialisshop", "blog.pokernight")
+    good = ("riverfarm", "villagelibrary", "sciencenews", "gardenclub", "bookfestival", "m.villagelibrary", "blog", "www")
+    assert not examples & {*bad, *good}
+    for name in bad:
+        assert model.blocked(f"{name}.com", "/") > 0.5, name
+    for name in good:
+        assert model.blocked(f"{name}.com", "/") < 0.5, name
+    assert model.blocked("blog.x.com", "/") == model.blocked("www.m.com", "/") == model.blocked("x.com", "/")
+
+
+def test_rare_words_are_kept(spark):
+    titles = spark.createDataFrame([("rare rare words",)], "title string")
+    assert word_frequencies(titles, "title", least=2) == {"rare": 2}
