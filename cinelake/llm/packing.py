@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.lake import read_table
+from .common import stored
+from .tokens import read_tokenizer, with_token_counts
 
 LENGTHS = (512, 1024, 2048, 4096)
 TASK_TOKENS = 20_000_000
@@ -101,7 +103,13 @@ def count_words(docs: DataFrame, text: str = "text", out: str = "n_tokens") -> D
     return docs.withColumn(out, F.regexp_count(F.col(text), F.lit(r"\S+")))
 
 
+def pack_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer_file: str | None = None) -> DataFrame:
+    """``pack_documents`` by the tokens of each text, which are counted once."""
+    counted = with_token_counts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
+                                read_tokenizer(tokenizer_file)).select("doc_id", "n_tokens")
+    return pack_documents(stored(counted, "token-counts"))
+
+
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document packed into sequences, measured in words."""
-    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    return pack_documents(count_words(docs))
+    """Every document packed into sequences, measured in tokens."""
+    return pack_texts(read_table(spark, folder, "documents", ["doc_id", "text"]))

@@ -240,15 +240,25 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> Iterator[list[np.ndarray]]:
         """The ids of each text, in lists of some texts at a time; none for null."""
+        for parts in self._split_texts(texts):
+            yield [np.fromiter(chain.from_iterable(chain.from_iterable(
+                map(self._cache.__getitem__, own) if i % 2 == 0 else [(self.special[own[0]],)]
+                for i, own in enumerate(p))), np.int32) for p in parts]
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """How many ids each text has; none for null."""
+        return [sum(sum(map(len, map(self._cache.__getitem__, own))) if i % 2 == 0 else 1 for i, own in enumerate(p))
+                for parts in self._split_texts(texts) for p in parts]
+
+    def _split_texts(self, texts: list[str | None]) -> Iterator[list[list[list[str]]]]:
+        """The words of some texts at a time, all of them learned; every second list of a text is a special token."""
         sizes = np.cumsum([len(t or "") for t in texts])
         cuts = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS))
         for a, b in zip([0, *np.unique(cuts).tolist()], [*np.unique(cuts).tolist(), len(texts)]):
             parts = [self._marks.split(t) if self._marks and t and "<" in t else [t or ""] for t in texts[a:b]]
             words = [[[x] if i % 2 else self._words(x) for i, x in enumerate(p)] for p in parts]
             self._learn({w for p in words for own in p[::2] for w in own})
-            yield [np.fromiter(chain.from_iterable(chain.from_iterable(
-                map(self._cache.__getitem__, own) if i % 2 == 0 else [(self.special[own[0]],)]
-                for i, own in enumerate(p))), np.int32) for p in words]
+            yield words
 
     def decode(self, ids: Iterable[int]) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))
@@ -272,6 +282,20 @@ def with_token_ids(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text"
     return docs.withColumn(out, encoded(F.col(text)))
 
 
+def with_token_counts(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", out: str = "n_tokens") -> DataFrame:
+    """``docs`` and the number of ids of each text, a row for every row; a null or empty text has none."""
+    if not tokenizer.file:
+        tokenizer.share(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    @F.pandas_udf("long")
+    def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(shared.value.count(texts.tolist()), dtype="int64")
+
+    return docs.withColumn(out, counted(F.col(text)))
+
+
 def with_decoded(docs: DataFrame, tokenizer: WordTokenizer, ids: str = "ids", out: str = "decoded") -> DataFrame:
     """``docs`` and the text that each list of ids stands for; empty for none or null."""
     tokens = docs.sparkSession.sparkContext.broadcast(tokenizer.tokens)
@@ -286,12 +310,17 @@ def with_decoded(docs: DataFrame, tokenizer: WordTokenizer, ids: str = "ids", ou
     return docs.withColumn(out, decoded(F.col(ids)))
 
 
+def read_tokenizer(path: str | None = None) -> WordTokenizer:
+    """The tokenizer of a file, by default ``word_bpe_49k.json`` of the folder in ``TOKENIZER_DIR``."""
+    return WordTokenizer(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def token_digest_job(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document.
 
     ``tokenizer_file`` is ``word_bpe_49k.json`` of the folder in ``TOKENIZER_DIR`` unless given.
     """
-    tokenizer = WordTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = read_tokenizer(tokenizer_file)
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     coded = with_token_ids(docs, tokenizer).select("doc_id", "ids")
     return with_decoded(coded, tokenizer).select(

@@ -41,7 +41,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' places in training sequences."""
-    return packing.pack_documents(packing.count_words(docs.select("doc_id", "text")))
+    return packing.pack_texts(docs)
 
 
 STAGES = [

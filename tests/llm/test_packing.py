@@ -1,8 +1,11 @@
 """Packing: every token is placed once, nothing overflows, and little room is lost."""
 
+import os
 import random
 
-from cinelake.llm.packing import LENGTHS, count_words, pack, pack_documents, sequence_cost
+from tokenizers import Tokenizer
+
+from cinelake.llm.packing import LENGTHS, count_words, pack, pack_documents, pack_texts, sequence_cost
 
 
 def test_bins_hold_their_pieces():
@@ -48,3 +51,12 @@ def test_every_token_of_every_document_is_placed(spark):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens int")).count() == 0
+
+
+def test_texts_are_measured_in_tokens(spark):
+    texts = ["Unbelievably overcomplicated antidisestablishmentarianism!", "\u4e00\u4e8c\u4e09" * 2000, "a <|endoftext|> b", "", None]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    want = {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    rows = pack_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in rows} == want
+    assert want[1] > 4096 and sum(r["piece_tokens"] for r in rows) == sum(want.values())
