@@ -48,8 +48,12 @@ FAMILIES = [
     ("cddl", "common development", r"common development and distribution"),
     ("cecill", "cecill", r"cecill"),
     ("epl", "eclipse", r"eclipse public"),
+    ("epl", " epl", r"epl"),
     ("eupl", "european union", r"european union public"),
+    ("eupl", " eupl", r"eupl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
+    ("gfdl", " gfdl", r"gfdl"),
+    ("gfdl", "gnu fdl", r"gnu fdl"),
     ("gpl", "general public", r"(?:gnu )?general public"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("isc", "isc", r"isc"),
@@ -57,9 +61,14 @@ FAMILIES = [
     ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
     ("mit", "mit", r"mit"),
     ("mpl", "mozilla", r"mozilla public"),
+    ("mpl", " mpl", r"mpl"),
     ("ms-pl", "microsoft public", r"microsoft public"),
+    ("ms-pl", " ms pl", r"ms pl"),
+    ("odbl", " odbl", r"odbl"),
     ("odbl", "open database", r"open(?: data commons)? open database|open database"),
     ("ofl", "open font", r"(?:sil )?open font"),
+    ("ofl", " ofl", r"ofl"),
+    ("ofl", "sil ofl", r"sil ofl"),
     ("openssl", "openssl", r"openssl"),
     ("php", "php", r"php"),
     ("postgresql", "postgresql", r"postgresql"),
@@ -85,9 +94,37 @@ STATEMENTS = [
     (1, r"NAME (?:public )?licen[cs]ed?" + _VERSION),
 ]
 
+#: Names that mean a licence wherever they stand: label, keyword and pattern, of the lowest priority.
+ALONE = [(label, keyword, name + _VERSION) for label, keyword, name in [
+    ("agpl", " agpl", r"agpl(?:v\d)?"),
+    ("apache", " apache", r"apache (?:version |v)?2(?: 0)?"),
+    ("bsd-2-clause", "2 clause", r"(?:bsd 2 clause|2 clause bsd)"),
+    ("bsd-3-clause", "3 clause", r"(?:bsd 3 clause|3 clause bsd)"),
+    ("cc-by-nc", " cc by nc", r"cc by nc"),
+    ("cc-by-nc-nd", " cc by nc nd", r"cc by nc nd"),
+    ("cc-by-nc-sa", " cc by nc sa", r"cc by nc sa"),
+    ("cc-by-nd", " cc by nd", r"cc by nd"),
+    ("cc-by-sa", " cc by sa", r"cc by sa"),
+    ("cc0", " cc0", r"cc0"),
+    ("cddl", " cddl", r"cddl"),
+    ("cecill", " cecill", r"cecill"),
+    ("epl", " epl ", r"epl (?:v ?)?[12] 0"),
+    ("eupl", " eupl", r"eupl"),
+    ("gfdl", " gfdl", r"gfdl"),
+    ("gpl", " gpl", r"gpl(?:v\d)?"),
+    ("lgpl", " lgpl", r"lgpl(?:v\d)?"),
+    ("mpl", " mpl ", r"mpl (?:v ?)?[12] [01]"),
+    ("odbl", " odbl", r"odbl"),
+    ("unlicense", " unlicense", r"unlicense"),
+    ("wtfpl", " wtfpl", r"wtfpl"),
+]]
+
+_YEARS = r"(?:\d{4}(?:–\d{4})? )"
+
 #: Statements that name no licence: label, keyword and pattern, all of the lowest priority.
 GENERAL = [
-    ("copyright", "copyright", r"copyright (?:c )?(?:\d{4} )+(?:by )?[^ ]+"),
+    ("copyright", "copyright", r"copyright (?:(?:c |© ?)" + _YEARS + r"*|" + _YEARS + r"+)(?:by )?[^ ]+"),
+    ("copyright", " ©", r"© ?" + _YEARS + r"+(?:by )?[^ ]+"),
     ("public-domain", "public domain", r"(?:in|into|to) the public domain"),
     ("no-warranty", "warranty", r"without (?:any )?warranty(?: of any kind)?"),
     ("no-warranty", "as is", r"provided (?:by [^ ]+ [^ ]+ )?as is"),
@@ -95,13 +132,14 @@ GENERAL = [
     ("permission", "redistribution", r"redistribution and use in source and binary forms"),
     ("restricted", "permission", r"without (?:the )?(?:prior )?(?:written )?permission"),
     ("restricted", "commercial use", r"(?:not for|no) commercial use"),
-    ("restricted", "reproduced", r"may not be (?:reproduced|copied|redistributed)"),
+    ("restricted", "may not be", r"may not be (?:reproduced|copied|redistributed)"),
     ("unnamed", "under", r"licen[cs]ed under"),
 ]
 
 #: A text without any of these has no detection.
 GATES = ("licen", "copyright", "reserved", "cc", "public", "warranty", "permission", "redistribut",
-         "provided", "commercial", "reproduced", "subject", "governed", "covered", "accept", "agree", " under ")
+         "provided", "commercial", "may not be", "©", "subject", "governed", "covered", "accept", "agree", " under ",
+         *dict.fromkeys(keyword for _, keyword, _ in ALONE))
 
 WEIGHTS = {0: 1.0, 1: 0.75, 2: 0.4}
 PHRASE_WEIGHT = 0.5
@@ -119,7 +157,7 @@ def signature_rules() -> list[Rule]:
     """All rules, best first."""
     named = [(p, label, keyword, way.replace("NAME", f"(?:{name})"))
              for p, way in STATEMENTS for label, keyword, name in FAMILIES]
-    found = sorted(named + [(2, *g) for g in GENERAL], key=lambda r: r[0])
+    found = sorted(named + [(2, *g) for g in (*ALONE, *GENERAL)], key=lambda r: r[0])
     return [Rule(p, n, label, keyword, f" ({pattern})(?= )") for n, (p, label, keyword, pattern) in enumerate(found)]
 
 
@@ -175,10 +213,10 @@ def with_licenses(docs: DataFrame, text: str = "text", out: str = "licenses",
     gates = [*GATES, *(p.split()[0] for p in phrases)]
     # One space before, between and after the words.
     padded = F.regexp_replace(F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" ")), SEPARATORS, " ")
-    lowered = docs.withColumns({low: F.lower(F.coalesce(text, F.lit(""))), spaced: padded})
+    lowered = docs.withColumn(spaced, padded).withColumn(low, F.lower(spaced))
     any_gate = F.lit(False)
     for gate in dict.fromkeys(gates):
-        any_gate = any_gate | F.contains(F.col(low), F.lit(gate.strip()))
+        any_gate = any_gate | F.contains(F.col(low), F.lit(gate))
     plain = F.translate(spaced, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     gated = lowered.withColumn(words, F.when(any_gate, plain)).drop(low)
 

@@ -47,3 +47,13 @@ def test_scores_and_empty_table(spark):
     notice, phrase, none = scan(spark, ["Released under the MIT License.", "all rights reserved", "nothing here"])
     assert notice["score"] == 1.0 and 0 < phrase["score"] < 1 and none["score"] == 0
     assert scan(spark, []) == []
+
+
+def test_short_notices_and_names_that_stand_alone(spark):
+    cases = {"It may not be copied.": ["restricted"], "This text may  not be\nredistributed": ["restricted"],
+             "Copyright © 2020 Name": ["copyright"], "© 2019–2021 Name": ["copyright"], "Copyright (c) 2020 Name": ["copyright"],
+             "Licensed under the MPL 2.0": ["mpl"], "CC BY-SA 4.0": ["cc-by-sa"], "Photo: CC BY-NC 4.0": ["cc-by-nc"],
+             "CC BY-NC-SA 4.0": ["cc-by-nc-sa"], "GPLv3": ["gpl"], "BSD-3-Clause": ["bsd-3-clause"],
+             "a simple example": [], "Apache 1 and the river": []}
+    found = [[x["label"] for x in r["detections"]] for r in scan(spark, list(cases))]
+    assert dict(zip(cases, found)) == cases
