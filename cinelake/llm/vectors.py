@@ -22,6 +22,8 @@ from ..sources.lake import read_table
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 128            # queries whose estimates are held in memory at once
 ERROR_WIDTH = 3.0           # standard deviations of the estimate's error that the bound spans
+# Relative error of estimates in single precision.
+ROUNDING = 1e-6
 SEED = 7
 
 
@@ -46,6 +48,7 @@ class OneBitCodes:
         fit = np.where(norms > 0, fit, 1.0)
         self.scale = norms / fit / np.sqrt(self.dim)
         self.error = norms * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(max(self.dim - 1, 1))
+        self.error += ROUNDING * (norms + np.linalg.norm(self.centre))
 
     def estimate(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inner products of each query (row) with each vector, and the bounds of their errors."""
@@ -70,8 +73,9 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
             if len(ids) > 4 * k:
                 first = np.argpartition(-guess, 4 * k)[:4 * k]
-                least = np.sort(exact(first[guess[first] > -np.inf]))[-k:][0]
-                rows = np.flatnonzero(guess + error >= least)
+                first = first[guess[first] > -np.inf]
+                least = np.sort(exact(first))[-k:][0]
+                rows = np.union1d(np.flatnonzero(guess + error >= least), first)
             else:
                 rows = np.flatnonzero(guess > -np.inf)
             scores = exact(rows)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinelake.llm.vectors import OneBitCodes, nearest_neighbours
+from cinelake.llm.vectors import OneBitCodes, nearest_neighbours, search_block
 
 SCHEMA = "vec_id long, embedding array<float>, score string, rank string"
 
@@ -59,3 +59,11 @@ def test_estimates_stay_within_their_bounds():
     vectors, queries = rng.standard_normal((500, 64)), rng.standard_normal((20, 64))
     estimates, errors = OneBitCodes(vectors).estimate(queries)
     assert (np.abs(estimates - queries @ vectors.T) <= errors).mean() > 0.99
+
+
+def test_equal_vectors_are_all_candidates():
+    rng = np.random.default_rng(4)
+    for _ in range(30):
+        one, queries = (rng.normal(size=(n, 64)).astype(np.float32).astype(float) for n in (1, 20))
+        found = search_block(np.arange(200), np.repeat(one, 200, axis=0), np.arange(1000, 1020), queries, 20)
+        assert len(found) == 20 * 20
