@@ -50,19 +50,19 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(covered[:-1]) > 0).sum())
 
 
-def measure(text: str | None) -> tuple[int, int, int, int, int]:
-    """Words, code points in words, symbols, repeated lines and repeated words of one text."""
+def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
+    """Words, code points in words, symbols, repeated lines, repeated words and lines of one text."""
     if not text:
-        return 0, 0, 0, 0, 0
+        return 0, 0, 0, 0, 0, 0
     words = text.encode("utf-8", "surrogatepass").split()
     lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
     return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)),
-            sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
+            sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), len(lines))
 
 
 def text_measures(text: Column) -> Column:
     """The measures of a text column as a struct. All are zero for null."""
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
     @F.pandas_udf(", ".join(f"{n} long" for n in names))
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -79,7 +79,7 @@ def _base_failed(m: Column) -> Column:
 
 def _any_failed(m: Column) -> Column:
     return (_base_failed(m) | (m["n_symbols"] * 100 > m["n_words"] * MAX_SYMBOL_PERCENT)
-            | (m["n_dup_lines"] * 100 > m["n_words"] * MAX_DUP_LINE_PERCENT))
+            | (m["n_dup_lines"] * 100 > m["n_lines"] * MAX_DUP_LINE_PERCENT))
 
 
 def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:

@@ -13,7 +13,7 @@ def plain_measures(text):
     repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
-            sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated))
+            sum(line in lines[:i] for i, line in enumerate(lines)), len(repeated), len(lines))
 
 
 def test_measures_match_plain_counts():
@@ -39,5 +39,13 @@ def test_bad_hosts_take_their_documents_along(spark):
     assert not any(kept[i] for i in (*range(1000, 1100), 2000, 3000, None))
 
 
+def test_repeated_lines_count_against_the_host(spark):
+    rows = [(" ".join(f"w{i}x{k}" for k in range(20)), "good") for i in range(50)]
+    rows += [("\n".join(f"own{i} w{k} x{k} y{k}\nsame" for k in range(20)), "repeats") for i in range(50)]
+    out = with_quality(spark.createDataFrame(rows, "text string, source string")).select("source", "quality.host_fail_rate")
+    rates = {r["source"]: r["host_fail_rate"] for r in out.collect()}
+    assert rates["good"] < 0.5 < rates["repeats"]
+
+
 def test_empty_table(spark):
     assert with_quality(spark.createDataFrame([], "text string, source string")).count() == 0
