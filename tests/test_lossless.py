@@ -9,7 +9,7 @@ from cinelake.functions.render import tagged_json
 from cinelake.plans import movies
 from cinelake.schemas import CATALOG_SCHEMA
 from cinelake.sources.sinks import read_by_folder, write_by_folder, write_parquet
-from cinelake.sources.text import read_ratings_tsv, streamed_lines
+from cinelake.sources.text import read_lines, read_ratings_tsv
 from cinelake.sources.versioned import VersionedTable
 
 # The lines, titles and votes below are made up for these tests.
@@ -24,13 +24,25 @@ def test_raw_files_lose_only_their_first_line(spark, tmp_path):
     assert read_ratings_tsv(spark.newSession(), [str(tmp_path / "a.tsv")]).count() == 2
 
 
-def test_streamed_lines_keep_every_character(spark, tmp_path):
+def test_streamed_files_lose_only_their_first_line(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.tsv").write_text("header\ntt2\t8.\x010\t6\n\"x\n")
-    query = (streamed_lines(spark.readStream, str(tmp_path / "in")).writeStream.format("memory").queryName("whole")
+    (tmp_path / "in" / "b.tsv").write_text("\ntt3\t8.0\t6\n")
+    query = (read_lines(spark.readStream, str(tmp_path / "in")).writeStream.format("memory").queryName("whole")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    assert sorted(r.line for r in spark.table("whole").collect()) == ['"x', "tt2\t8.\x010\t6"]
+    assert sorted(r.line for r in spark.table("whole").collect()) == ['"x', "tt2\t8.\x010\t6", "tt3\t8.0\t6"]
+
+
+@pytest.mark.parametrize("split", ["1k", "10m"])
+def test_first_lines_of_files_read_in_parts_or_together(spark, tmp_path, split):
+    for f in range(12):
+        (tmp_path / f"{f}.tsv").write_text("".join(f"{f} {n}\n" for n in range(700)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    lines = [r.line for r in read_lines(session.read, str(tmp_path)).collect()]
+    assert sorted(lines) == sorted(f"{f} {n}" for f in range(12) for n in range(1, 700))
 
 
 @pytest.mark.parametrize("votes", [None, -1, 5])
