@@ -105,6 +105,25 @@ def vote_growth_between_dumps(ratings: DataFrame) -> DataFrame:
                         (F.col("rating") - F.col("prev_rating")).alias("rating_change"))
 
 
+def vote_jumps(ratings: DataFrame, least_votes: int = 100, times: int = 5) -> DataFrame:
+    """Dumps in which a title's votes grew at least ``times`` as fast as they had before.
+
+    A title's usual pace is its growth from its first count to the one before, so at
+    least three counts are needed, and earlier jumps stay part of it. Jumps of fewer
+    than ``least_votes`` new votes don't count.
+    """
+    votes = _per_dump(ratings).select("tconst", "dump_date", parse_int32(decode_null("numVotes")).alias("votes")).where("votes >= 0")
+    w = Window.partitionBy("tconst").orderBy("dump_date")
+    before = {f"{name}_{c}": f(c).over(w) for name, f in (("first", F.first), ("last", F.lag)) for c in ("votes", "dump_date")}
+    steps = votes.withColumns(before).where(F.col("first_dump_date") < F.col("last_dump_date"))
+    days, usual_days = F.date_diff("dump_date", "last_dump_date"), F.date_diff("last_dump_date", "first_dump_date")
+    new, usual = F.col("votes") - F.col("last_votes"), F.col("last_votes") - F.col("first_votes")
+    # Compared as whole numbers, so that a pace of exactly so many times counts.
+    return (steps.where((new >= least_votes) & (new * usual_days >= times * usual * days))
+            .select("tconst", "dump_date", new.alias("new_votes"), (new / days).alias("votes_per_day"),
+                    (usual / usual_days).alias("usual_per_day")))
+
+
 def rating_drift_per_year(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Mean rating change of each release year's titles from one dump to the next.
 
@@ -603,6 +622,24 @@ def vote_growth_between_dumps_job(spark: SparkSession, root: str) -> DataFrame:
     return vote_growth_between_dumps(lake.read_ratings(spark, root))
 
 
+VOTE_JUMPS_SQL = r"""
+WITH lines AS (SELECT DISTINCT src_file, line_no, dump_date, tconst, averageRating AS r, numVotes AS v FROM title_ratings
+               WHERE line_no <> 1 AND NOT (tconst = '' AND averageRating IS NULL AND numVotes IS NULL)),
+best AS (SELECT tconst, dump_date, v FROM lines
+         QUALIFY row_number() OVER (PARTITION BY tconst, dump_date ORDER BY r DESC NULLS LAST, v DESC NULLS LAST) = 1),
+votes AS (SELECT tconst, dump_date, CAST(TRY_CAST(v AS INTEGER) AS BIGINT) AS v FROM best
+          WHERE regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) >= 0),
+steps AS (SELECT *, first(v) OVER w AS fv, first(dump_date) OVER w AS fd, lag(v) OVER w AS lv, lag(dump_date) OVER w AS ld
+          FROM votes WINDOW w AS (PARTITION BY tconst ORDER BY dump_date))
+SELECT tconst, dump_date, v - lv, (v - lv) / (dump_date - ld), (lv - fv) / (ld - fd) FROM steps
+WHERE ld > fd AND v - lv >= 100 AND (v - lv) * (ld - fd) >= 5 * (lv - fv) * (dump_date - ld)
+"""
+
+
+def vote_jumps_job(spark: SparkSession, root: str) -> DataFrame:
+    return vote_jumps(lake.read_ratings(spark, root))
+
+
 def rating_drift_per_year_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_drift_per_year(lake.read_ratings(spark, root), lake.read_catalog(spark, root, ["tconst", "startYear"]))
 

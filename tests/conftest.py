@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["title_basics", "title_ratings", "title_catalog", "title_episode"]
+TABLES = ["title_basics", "title_ratings", "title_catalog", "title_episode", "title_credits"]
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,8 @@ from .conftest import assert_same_rows, duck
 CASES = [(episodes.series_episode_stats_job, episodes.SERIES_EPISODE_STATS_SQL),
          (episodes.build_series_guide_job, episodes.SERIES_GUIDE_SQL),
          (search.title_search_job, search.TITLE_SEARCH_SQL),
+         (search.title_suggestions_job, search.TITLE_SUGGESTIONS_SQL),
+         (history.vote_jumps_job, history.VOTE_JUMPS_SQL),
          (episodes.episode_link_check_job, episodes.EPISODE_LINK_CHECK_SQL),
          (history.rating_drift_per_year_job, history.RATING_DRIFT_PER_YEAR_SQL)]
 
@@ -52,3 +54,15 @@ def test_searches_match_whole_words_in_any_case(spark, tmp_path):
     for r in search.search_titles(spark, index, asked, 4).orderBy("query", "pos").collect():
         got.setdefault(r.query, []).append(r.tconst)
     assert got == {"two PART two": ["t2", "t1", "t4"], "été": ["t1"], "two": ["t5", "t2", "t1", "t4"], "οδος": ["t6"]}
+
+
+def test_suggestions_for_texts_of_any_length(spark, tmp_path):
+    # Titles made up for the test.
+    rows = [("t1", "ΟΔΟΣ α", 5), ("t2", "οδος", 9), ("t3", " lead", None), ("t4", None, 7), ("t5", "Oδος", 3), ("t6", "\"Q\"", 1)]
+    catalog = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "tconst string, primaryTitle string, numVotes long, x int")
+    search.write_suggestion_index(catalog, str(tmp_path / "index"))
+    typed = ["", " ", "οδος", "ΟΔΟΣ ", "\"q", "lead", "ΟΔ", "οδος"]
+    got = {}
+    for r in search.suggest_titles(spark, str(tmp_path / "index"), typed, 4).orderBy("query", "pos").collect():
+        got.setdefault(r["query"], []).append(r["tconst"])
+    assert got == {"": ["t2", "t1", "t5", "t6"], " ": ["t3"], "οδος": ["t2", "t1"], "ΟΔΟΣ ": ["t1"], "\"q": ["t6"], "ΟΔ": ["t2", "t1"]}
