@@ -108,10 +108,10 @@ def cmd_compact_log(spark, a):
 
 def lake_jobs() -> dict:
     """Every ``<name>_job(spark, folder)`` of the plan modules, by name."""
-    from .plans import analytics, graphs, learn, search, similar
+    from .plans import analytics, graphs, learn, overview, people, search, similar, typos
     jobs = {}
-    for module in (catalog, lines, movies, analytics, history, episodes, exports, graphs, search, similar,
-                   learn):
+    for module in (catalog, lines, movies, analytics, history, episodes, exports, graphs, overview, people, search,
+                   similar, typos, learn):
         for attr in dir(module):
             if attr.endswith("_job") and not attr.startswith("_"):
                 jobs[attr[: -len("_job")]] = getattr(module, attr)
