@@ -20,11 +20,17 @@ from .common import free_name, stored
 WINDOW_LINES = 3
 WINDOW_WORDS = 50
 
-#: Between two sentences of a line; the white space belongs to the first.
-SENTENCE_END = r"""(?<=[.!?…]["'”’»)\]]{0,2}[ \t]{1,3})(?=[^\s])|(?<=[。！？][”’」』）]{0,2})(?=[^\s”’」』）。！？])"""
+#: Ends of sentences within a line. Searching for fixed texts takes a fraction of a pattern's time.
+SENTENCE_ENDS = (". ", "! ", "? ", "… ", '." ', ".” ", ".) ")
+#: Ends of sentences in scripts that are written without spaces.
+FULL_STOP = r"([。！？][”’」』）]{0,2})(?=[^\s”’」』）。！？])"
 #: A word, or one character of a script that is written without spaces.
 WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
         r"|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
+NEAR = 8    # sentences in which most runs of so many words end
+#: Up to so many hashes, of 8 bytes each, or rows of cuts are sent to all executors.
+BROADCAST_HASHES = 4_000_000
+BROADCAST_CUTS = 250_000
 
 
 def _with(value: Column, use) -> Column:
@@ -32,61 +38,90 @@ def _with(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _wide(text: Column) -> Column:
+    """Whether characters take three bytes on the whole, as in scripts that may lack spaces."""
+    return F.octet_length(text) > 2 * F.char_length(text)
+
+
 def _sentences(text: Column) -> Column:
     """``(line, part)`` of each sentence or blank line; the parts of a line make it up unchanged."""
+    def cut(line: Column) -> Column:
+        # Within a line, a line break is free to mark the ends of sentences.
+        marked = line
+        for end in SENTENCE_ENDS:
+            marked = F.replace(marked, F.lit(end), F.lit(end + "\n"))
+        return F.split(F.when(_wide(line), F.regexp_replace(marked, FULL_STOP, "$1\n")).otherwise(marked), "\n")
+
     return F.flatten(F.transform(F.split(text, "\n"), lambda line, n: F.transform(
-        F.split(line, SENTENCE_END), lambda part: F.struct(n.alias("line"), part.alias("part")))))
+        cut(line), lambda part: F.struct(n.alias("line"), part.alias("part")))))
+
+
+def _words(part: Column) -> Column:
+    """The number of words, which spaces tell apart where the script has them."""
+    return F.when(_wide(part), F.regexp_count(part, F.lit(WORD))).otherwise(F.size(F.array_remove(F.split(part, " "), "")))
 
 
 def _hashed(text: Column) -> Column:
-    """``(at, line, h, g, words)`` of each sentence with a word: its place, two hashes and its length."""
-    each = F.transform(_sentences(text), lambda x, at: F.struct(
-        at.alias("at"), x["line"].alias("line"), F.xxhash64(F.rtrim(x["part"])).alias("h"),
-        F.xxhash64(F.lit(1), F.rtrim(x["part"])).alias("g"),
-        F.least(F.regexp_count(x["part"], F.lit(WORD)), F.lit(WINDOW_WORDS + 1)).alias("words")))
-    return F.filter(each, lambda x: x["words"] > 0)
+    """``at, line, h, words``, a list each, of the sentences that aren't blank: place, line, hash and length."""
+    each = F.transform(_sentences(text), lambda x, at: _with(F.trim(x["part"]), lambda part: F.struct(
+        at.alias("at"), x["line"].alias("line"), F.xxhash64(part).alias("h"),
+        F.when((part > "!") | part.rlike(r"\S"), F.least(_words(part), F.lit(WINDOW_WORDS + 1))).alias("words"))))
+    return _with(F.filter(each, lambda x: x["words"] > 0),
+                 lambda x: F.struct(*(x[name].alias(name) for name in ("at", "line", "h", "words"))))
+
 
+def _run_end(words: Column, start: Column) -> Column:
+    """The sentence in which a run from ``start`` passes the least number of words; null if none does."""
+    def run(most: int) -> Column:
+        # One number holds both the words (in units of 100) and the sentences so far.
+        passed = 100 * (WINDOW_WORDS + 1)
+        return F.aggregate(F.slice(words, start + 1, most), F.lit(0),
+                           lambda sofar, n: F.when(sofar >= passed, sofar).otherwise(sofar + n * 100 + 1),
+                           lambda sofar: F.when(sofar >= passed, start + sofar % 100 - 1))
 
-def _changes(values: Column) -> Column:
-    """Where each run of equal values begins, and the length of the array."""
-    begins = F.filter(F.sequence(F.lit(0), F.size(values) - 1),
-                      lambda i: (i == 0) | (F.get(values, i) != F.get(values, i - 1)))
-    return F.when(F.size(values) > 0, F.concat(begins, F.array(F.size(values)))).otherwise(F.array(F.lit(0)))
+    return F.coalesce(run(NEAR), run(WINDOW_WORDS + 1))
 
 
 def _windows(x: Column) -> Column:
     """``(w, v, start, upto)`` of every window: 128 bits of hashes, its first and its last place."""
     def window(a: Column, b: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(x["h"], a + 1, b - a + 1)).alias("w"),
-                        F.xxhash64(F.slice(x["g"], a + 1, b - a + 1)).alias("v"),
-                        F.get(x["at"], a).alias("start"), F.get(x["at"], b).alias("upto"))
+        return _with(F.slice(x["h"], a + 1, b - a + 1), lambda part: F.struct(
+            F.xxhash64(part).alias("w"), F.xxhash64(F.lit(1), part).alias("v"),
+            F.get(x["at"], a).alias("start"), F.get(x["at"], b).alias("upto")))
+
+    n = F.size(x["at"])
+    every = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    long = F.filter(F.transform(every, lambda a: _with(_run_end(x["words"], a), lambda b: F.when(b.isNotNull(), window(a, b)))),
+                    lambda w: w.isNotNull())
+    begins = F.concat(F.filter(every, lambda i: (i == 0) | (F.get(x["line"], i) != F.get(x["line"], i - 1))), F.array(n))
+    lines = _with(begins, lambda at: F.transform(
+        F.slice(at, 1, F.greatest(F.size(at) - WINDOW_LINES, F.lit(0))),
+        lambda a, k: window(a, F.get(at, k + WINDOW_LINES) - 1)))
+    return F.concat(long, lines)
+
 
-    # The sentence of each word tells where a run of so many words ends.
-    owners = F.flatten(F.transform(x["words"], lambda n, i: F.array_repeat(i, n)))
-    long = _with(owners, lambda own: F.transform(
-        F.filter(_changes(own), lambda s: s + WINDOW_WORDS < F.size(own)),
-        lambda s: window(F.get(own, s), F.get(own, s + WINDOW_WORDS))))
-    lines = _with(_changes(x["line"]), lambda begins: F.transform(
-        F.slice(begins, 1, F.greatest(F.size(begins) - WINDOW_LINES, F.lit(0))),
-        lambda a, k: window(a, F.get(begins, k + WINDOW_LINES) - 1)))
-    return F.array_distinct(F.concat(long, lines))
+def _small(rows: DataFrame, most: int) -> DataFrame:
+    """Stored ``rows``, marked for broadcast if there are ``most`` at most."""
+    return F.broadcast(rows) if rows.count() <= most else rows
 
 
 def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, text_key, gone``: the places (from 0) of a document's sentences to remove.
 
     Blank lines have places too, and may lie among them. ``text_key`` tells apart rows
-    that share an id. Rows equal in id and text are one occurrence. Counting and finding
-    the first occurrence are one partial aggregate, so a passage on a third of all
-    documents costs no task more than others.
+    that share an id. Rows equal in id and text are one occurrence. Hashes are counted
+    first, alone; places are compared only for windows whose hash occurs again. Counting
+    and finding the first occurrence are partial aggregates, so a passage on a third of
+    all documents costs no task more than others.
     """
     found = _with(_hashed(F.col(text)), _windows)
     windows = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"),
                                  F.explode(found).alias("x")).select("doc_id", "text_key", "x.*"), "passages")
+    again = stored(windows.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("w"), "repeated")
+    windows = stored(windows.join(_small(again, BROADCAST_HASHES), "w"), "candidates")
     place = F.struct("doc_id", "text_key", "start")
-    repeated = (windows.groupBy("w", "v").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).drop("n"))
-    return (windows.join(repeated, ["w", "v"]).where(place != F.col("kept"))
+    kept = windows.groupBy("w", "v").agg(F.min(place).alias("kept"))
+    return (windows.join(kept, ["w", "v"]).where(place != F.col("kept"))
             .groupBy("doc_id", "text_key")
             .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "upto")))).alias("gone")))
 
@@ -116,7 +151,7 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     becomes empty. ``out`` must not be a column of ``docs``.
     """
     d, k, g, left = (free_name(docs, n) for n in ("cut_doc", "cut_key", "cut_places", "cut_text"))
-    cuts = repeated_sentences(docs, doc_id, text).toDF(d, k, g)
+    cuts = _small(stored(repeated_sentences(docs, doc_id, text), "cuts"), BROADCAST_CUTS).toDF(d, k, g)
     cut = F.when(F.col(g).isNotNull(), _with(_sentences(F.col(text)), lambda parts: _without(parts, F.col(g))))
     return (docs.join(cuts, F.col(doc_id).eqNullSafe(F.col(d)) & (F.xxhash64(text) == F.col(k)), "left")
             .withColumn(left, cut)
