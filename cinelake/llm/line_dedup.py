@@ -21,15 +21,16 @@ WINDOW_LINES = 3
 WINDOW_WORDS = 50
 
 #: Ends of sentences within a line. Searching for fixed texts takes a fraction of a pattern's time.
-SENTENCE_ENDS = (". ", "! ", "? ", "… ", '." ', ".” ", ".) ")
+SENTENCE_ENDS = (". ", "! ", "? ", '." ', ".” ")
 #: Ends of sentences in scripts that are written without spaces.
 FULL_STOP = r"([。！？][”’」』）]{0,2})(?=[^\s”’」』）。！？])"
 #: A word, or one character of a script that is written without spaces.
 WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
         r"|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
 NEAR = 8    # sentences in which most runs of so many words end
-#: Up to so many hashes, of 8 bytes each, or rows of cuts are sent to all executors.
+#: Up to so many hashes, places or documents with cuts are sent to all executors; more are shuffled.
 BROADCAST_HASHES = 4_000_000
+BROADCAST_PLACES = 500_000
 BROADCAST_CUTS = 250_000
 
 
@@ -57,41 +58,44 @@ def _sentences(text: Column) -> Column:
 
 
 def _words(part: Column) -> Column:
-    """The number of words, which spaces tell apart where the script has them."""
-    return F.when(_wide(part), F.regexp_count(part, F.lit(WORD))).otherwise(F.size(F.array_remove(F.split(part, " "), "")))
+    """The number of words of a trimmed text: one more than its spaces, where the script has them and they stand alone."""
+    spaces = F.octet_length(part) - F.octet_length(F.replace(part, F.lit(" "), F.lit("")))
+    return F.when(_wide(part) | F.contains(part, F.lit("  ")), F.regexp_count(part, F.lit(WORD))).otherwise(spaces + 1)
 
 
 def _hashed(text: Column) -> Column:
-    """``at, line, h, words``, a list each, of the sentences that aren't blank: place, line, hash and length."""
+    """``at, line, h, size``, a list each, of the sentences that aren't blank: place, line, hash and length.
+
+    A size is the number of words times 100 and one for the sentence, so that one sum counts both.
+    """
     each = F.transform(_sentences(text), lambda x, at: _with(F.trim(x["part"]), lambda part: F.struct(
         at.alias("at"), x["line"].alias("line"), F.xxhash64(part).alias("h"),
-        F.when((part > "!") | part.rlike(r"\S"), F.least(_words(part), F.lit(WINDOW_WORDS + 1))).alias("words"))))
-    return _with(F.filter(each, lambda x: x["words"] > 0),
-                 lambda x: F.struct(*(x[name].alias(name) for name in ("at", "line", "h", "words"))))
+        F.when((part > "!") | part.rlike(r"\S"), F.least(_words(part), F.lit(WINDOW_WORDS + 1)) * 100 + 1).alias("size"))))
+    return _with(F.filter(each, lambda x: x["size"].isNotNull()),
+                 lambda x: F.struct(*(x[name].alias(name) for name in ("at", "line", "h", "size"))))
 
 
-def _run_end(words: Column, start: Column) -> Column:
+def _run_end(sizes: Column, start: Column) -> Column:
     """The sentence in which a run from ``start`` passes the least number of words; null if none does."""
+    passed = 100 * (WINDOW_WORDS + 1)
+
     def run(most: int) -> Column:
-        # One number holds both the words (in units of 100) and the sentences so far.
-        passed = 100 * (WINDOW_WORDS + 1)
-        return F.aggregate(F.slice(words, start + 1, most), F.lit(0),
-                           lambda sofar, n: F.when(sofar >= passed, sofar).otherwise(sofar + n * 100 + 1),
+        return F.aggregate(F.slice(sizes, start + 1, most), F.lit(0),
+                           lambda sofar, size: F.when(sofar < passed, sofar + size).otherwise(sofar),
                            lambda sofar: F.when(sofar >= passed, start + sofar % 100 - 1))
 
     return F.coalesce(run(NEAR), run(WINDOW_WORDS + 1))
 
 
 def _windows(x: Column) -> Column:
-    """``(w, v, start, upto)`` of every window: 128 bits of hashes, its first and its last place."""
+    """``(w, v, start, upto)`` of every window: its hash, its first sentence's, its first and its last place."""
     def window(a: Column, b: Column) -> Column:
-        return _with(F.slice(x["h"], a + 1, b - a + 1), lambda part: F.struct(
-            F.xxhash64(part).alias("w"), F.xxhash64(F.lit(1), part).alias("v"),
-            F.get(x["at"], a).alias("start"), F.get(x["at"], b).alias("upto")))
+        return F.struct(F.xxhash64(F.slice(x["h"], a + 1, b - a + 1)).alias("w"), F.get(x["h"], a).alias("v"),
+                        F.get(x["at"], a).alias("start"), F.get(x["at"], b).alias("upto"))
 
     n = F.size(x["at"])
     every = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    long = F.filter(F.transform(every, lambda a: _with(_run_end(x["words"], a), lambda b: F.when(b.isNotNull(), window(a, b)))),
+    long = F.filter(F.transform(every, lambda a: _with(_run_end(x["size"], a), lambda b: F.when(b.isNotNull(), window(a, b)))),
                     lambda w: w.isNotNull())
     begins = F.concat(F.filter(every, lambda i: (i == 0) | (F.get(x["line"], i) != F.get(x["line"], i - 1))), F.array(n))
     lines = _with(begins, lambda at: F.transform(
@@ -120,8 +124,8 @@ def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     again = stored(windows.groupBy("w").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("w"), "repeated")
     windows = stored(windows.join(_small(again, BROADCAST_HASHES), "w"), "candidates")
     place = F.struct("doc_id", "text_key", "start")
-    kept = windows.groupBy("w", "v").agg(F.min(place).alias("kept"))
-    return (windows.join(kept, ["w", "v"]).where(place != F.col("kept"))
+    kept = stored(windows.groupBy("w", "v").agg(F.min(place).alias("kept")), "kept")
+    return (windows.join(_small(kept, BROADCAST_PLACES), ["w", "v"]).where(place != F.col("kept"))
             .groupBy("doc_id", "text_key")
             .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "upto")))).alias("gone")))
 
