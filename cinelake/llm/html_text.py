@@ -34,6 +34,10 @@ SIDE_PARTS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer menu nav navbar navigation newsletter notice popup promo related share sidebar social "
     "sponsored subscribe".split())
+# Words that such names have besides; any other makes a name unsure, as in "related-work".
+PLAIN = frozenset(
+    "area bar block body bottom box button buttons container content form group head item items left links list main "
+    "page post right section site slot text top unit widget wrap wrapper".split())
 # A name with one of these words says what a part doesn't have, as in "no-sidebar".
 ABSENT = frozenset("no not without hide hidden".split())
 BLOCKS = frozenset(
@@ -43,6 +47,8 @@ BLOCKS = frozenset(
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"})}
 WHOLE = frozenset(("article", "main"))
+# Elements that belong to an article beside its densest part, where their text isn't mostly linked.
+TEXT_PARTS = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre section table ul".split())
 
 
 class PageTree(HTMLParser):
@@ -62,6 +68,7 @@ class PageTree(HTMLParser):
         self.open = [0]
         self.never: set[int] = set()
         self.beside: set[int] = set()
+        self.unsure: set[int] = set()
         self.feed(html)
         self.close()
         while self.open:
@@ -99,13 +106,15 @@ class PageTree(HTMLParser):
             self._close({"p"}, (BLOCKS | DROPPED) - {"p"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        names = {w for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()
-                 if not (own := set(re.split("[_-]+", name))) & ABSENT for w in own}
+        names = [own for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()
+                 if (own := set(re.split("[_-]+", name))) & SIDE_PARTS and not own & ABSENT]
         number = len(self.tags)
         if tag in DROPPED or tag == "header" and not {self.tags[i] for i in self.open} & WHOLE:
             self.never.add(number)
-        elif tag == "form" or names & SIDE_PARTS and tag not in WHOLE and tag not in ("html", "body"):
+        elif tag == "form" or names and tag not in WHOLE and tag not in ("html", "body"):
             self.beside.add(number)
+            if tag != "form" and {self.tags[i] for i in self.open} & WHOLE and all(own - SIDE_PARTS - PLAIN for own in names):
+                self.unsure.add(number)
         if tag in BLOCKS or number in self.never or number in self.beside:
             self.pieces.append(None)
         self.parents.append(self.open[-1])
@@ -132,8 +141,15 @@ class PageTree(HTMLParser):
         """The elements to drop: all that never hold an article, and parts beside it.
 
         A part named like one beside the article is kept if no article stands outside
-        such parts and it holds one, or more text than all that is outside them.
+        such parts and it holds one, or more text than all that is outside them. Inside
+        an article, a name that may mean something else counts only for links.
         """
+        if self.unsure:
+            chars, linked = self.chars.copy(), [0] * len(self.tags)
+            for i in range(len(self.tags) - 1, 0, -1):
+                chars[self.parents[i]] += chars[i]
+                linked[self.parents[i]] += chars[i] if self.tags[i] == "a" else linked[i]
+            self.beside -= {i for i in self.unsure if 2 * linked[i] <= chars[i]}
         if not self.beside:
             return self.never
         # The nearest side part around each element, 0 for none, and -1 within what always goes.
@@ -228,7 +244,8 @@ def main_text(html: str | None) -> str:
         if i == body:
             break
         i = page.parents[i]
-    # Beside the best subtree, parts next to the elements around it count if they are as dense as the page.
+    # Beside the best subtree, parts next to the elements around it count if they are as dense as the page,
+    # and headlines, paragraphs and sections of any length.
     around = set()
     i = top
     while i > 0 and i != body:
@@ -237,7 +254,8 @@ def main_text(html: str | None) -> str:
     if page.tags[top] in WHOLE:
         around = set()
     spans = [(page.first[i], page.last[i]) for i in range(n)
-             if i == top or page.parents[i] in around and i not in around and page.chars[i] and density[i] >= least]
+             if i == top or page.parents[i] in around and i not in around and page.chars[i]
+             and (density[i] >= least or page.tags[i] in TEXT_PARTS and 2 * page.linked[i] <= page.chars[i])]
     return "\n\n".join(line for span in spans for line in page.text(*span))
 
 

@@ -1,5 +1,8 @@
 """Main text of made-up pages."""
 
+import random
+import re
+
 from cinelake.llm.html_text import main_text, with_main_text
 
 LONG = "A sentence that is long enough to be part of an article, with a clause or two. " * 3
@@ -55,3 +58,33 @@ def test_a_wrapper_around_the_article_stays():
     for start, end in (("<div class='content no-sidebar'>", "</div>"), ("<form>", "</form>"), ("<div class='page share'>", "</div>")):
         assert main_text(f"<body>{start}<div class='ad'>Sale</div><article><p>{LONG}</p></article>{end}</body>") == text
         assert main_text(f"<body><div>Site</div>{start}<nav>Home</nav><div><p>{LONG}</p><p>{LONG}</p></div>{end}") == f"{text}\n\n{text}"
+
+
+def test_short_parts_beside_the_densest_one_stay():
+    text, links = LONG.strip(), "<ul>" + "<li><a href='#'>other pages</a>" * 9 + "</ul>"
+    for before, after in (("<h1>Title</h1>", ""), ("", "<p>The end.</p>"), ("<h2>One</h2>", "<section><p>Two.</p></section>")):
+        for start, end in (("", ""), ("<div class='page'>", "</div>")):
+            html = f"<body><nav>Home</nav>{start}{before}<div><p>{LONG}</p><p>{LONG}</p></div>{after}{links}{end}</body>"
+            assert main_text(html) == "\n\n".join(filter(None, (re.sub("<.*?>", "", before), text, text, re.sub("<.*?>", "", after))))
+    assert main_text(f"<body><section><p>{LONG}</p></section><section><p>Short.</p></section></body>") == f"{text}\n\nShort."
+
+
+def test_names_that_only_look_like_side_parts():
+    text, link = LONG.strip(), "<a href='#'>more of the same</a>"
+    for name, kept in (("related-work", True), ("share-holders", True), ("ad-slot", False), ("comments", False)):
+        assert main_text(f"<article><p>{LONG}</p><div class='{name}'><p>Some text.</p></div></article>") == (
+            f"{text}\n\nSome text." if kept else text)
+    assert main_text(f"<article><p>{LONG}</p><div class='related-stories'>{link}</div></article>") == text
+
+
+def test_generated_articles_come_out_as_they_went_in():
+    rng = random.Random(4)
+
+    def sentence(n):
+        return " ".join(rng.choice("time year people way day thing world life hand part child eye".split()) for _ in range(n)) + "."
+
+    for _ in range(200):
+        blocks = [(rng.choice(("p", "p", "p", "h2", "blockquote", "li")), sentence(rng.choice((3, 12, 40, 80)))) for _ in range(rng.randrange(3, 12))]
+        html = "".join(f"<ul><li>{t}</li></ul>" if tag == "li" else f"<{tag}>{t}</{tag}>" for tag, t in blocks)
+        article = rng.choice(("<article>{}</article>", "<main><div>{}</div></main>", "<div><article class='post'>{}</article></div>")).format(html)
+        assert main_text(page(article)) == "\n\n".join(t for _, t in blocks)
