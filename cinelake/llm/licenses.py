@@ -38,7 +38,9 @@ FAMILIES = [
     ("cc-by-nc", "cc by nc", r"cc by nc"),
     ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution noncommercial"),
     ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd"),
+    ("cc-by-nc-nd", "noncommercial", r"(?:creative commons )?attribution noncommercial noderivatives"),
     ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa"),
+    ("cc-by-nc-sa", "noncommercial", r"(?:creative commons )?attribution noncommercial sharealike"),
     ("cc-by-nd", "cc by nd", r"cc by nd"),
     ("cc-by-nd", "noderivatives", r"(?:creative commons )?attribution noderivatives"),
     ("cc-by-sa", "cc by sa", r"cc by sa"),
@@ -80,20 +82,40 @@ FAMILIES = [
     ("zpl", "zope", r"zope public"),
 ]
 
+#: Names that mean other things too, unless the word licence or a version follows or the text says "licensed".
+AMBIGUOUS = frozenset(("apache", "artistic", "boost", "bsd", "isc", "mit", "openssl", "php", "postgresql", "psf", "x11", "zlib"))
+
 _VERSION = r"(?: (?:international|unported))?(?: (?:version|v))?(?: v?\d+){0,2}(?: or (?:any )?later)?"
 _LICENCE = r"(?: (?:public )?licen[cs]e)?"
+_SURE = r"(?: (?:public |style )?licen[cs]es?| (?:version |v ?)?\d)"
 
 #: How texts refer to a licence by its name, with the priority of each way (0 is the highest).
 STATEMENTS = [
-    (0, r"(?:licen[cs]ed|released|distributed|published|available|provided|shared|offered) (?:[^ ]+ ){0,3}?"
+    (0, r"licen[cs]ed (?:[^ ]+ ){0,3}?"
         r"under (?:the |a |an )?(?:terms (?:and conditions )?of (?:the )?)?(?:gnu )?NAME" + _LICENCE + _VERSION),
+    (0, r"(?:released|distributed|published|available|provided|shared|offered|redistribute|modify) (?:[^ ]+ ){0,3}?"
+        r"under (?:the |a |an )?(?:terms (?:and conditions )?of (?:the )?)?(?:gnu )?NAMESURE" + _VERSION),
     (0, r"(?:subject to|governed by|covered by|accept|agree to) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?"
-        r"NAME" + _LICENCE + _VERSION),
+        r"NAMESURE" + _VERSION),
     (0, r"spdx licen[cs]e identifier NAME" + _VERSION),
     (1, r"(?:see|read|copy of) (?:the )?NAME licen[cs]e" + _VERSION),
     (1, r"NAME (?:public )?licen[cs]ed?" + _VERSION),
 ]
 
+#: Sentences by which a licence's own text is known: label, keyword and pattern, of the highest priority.
+TEXTS = [
+    ("apache", "apache license", r"apache license version 2 0 january 2004"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:[^ ]+ ){1,12}?may be used to endorse or promote products"),
+    ("cc0", "affirmer", r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives"),
+    ("isc", "with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose "
+                                   r"with or without fee is hereby granted"),
+    ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "what the fuck", r"you just do what the fuck you want to"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+]
+
 #: Names that mean a licence wherever they stand: label, keyword and pattern, of the lowest priority.
 ALONE = [(label, keyword, name + _VERSION) for label, keyword, name in [
     ("agpl", " agpl", r"agpl(?:v\d)?"),
@@ -105,6 +127,12 @@ ALONE = [(label, keyword, name + _VERSION) for label, keyword, name in [
     ("cc-by-nc-sa", " cc by nc sa", r"cc by nc sa"),
     ("cc-by-nd", " cc by nd", r"cc by nd"),
     ("cc-by-sa", " cc by sa", r"cc by sa"),
+    ("cc-by", "creative commons", r"creative commons attribution"),
+    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial"),
+    ("cc-by-nc-nd", "noncommercial", r"creative commons attribution noncommercial noderivatives"),
+    ("cc-by-nc-sa", "noncommercial", r"creative commons attribution noncommercial sharealike"),
+    ("cc-by-nd", "noderivatives", r"creative commons attribution noderivatives"),
+    ("cc-by-sa", "sharealike", r"creative commons attribution sharealike"),
     ("cc0", " cc0", r"cc0"),
     ("cddl", " cddl", r"cddl"),
     ("cecill", " cecill", r"cecill"),
@@ -139,7 +167,7 @@ GENERAL = [
 #: A text without any of these has no detection.
 GATES = ("licen", "copyright", "reserved", "cc", "public", "warranty", "permission", "redistribut",
          "provided", "commercial", "may not be", "©", "subject", "governed", "covered", "accept", "agree", " under ",
-         *dict.fromkeys(keyword for _, keyword, _ in ALONE))
+         *dict.fromkeys(keyword for _, keyword, _ in (*ALONE, *TEXTS)))
 
 WEIGHTS = {0: 1.0, 1: 0.75, 2: 0.4}
 PHRASE_WEIGHT = 0.5
@@ -155,9 +183,9 @@ class Rule(NamedTuple):
 
 def signature_rules() -> list[Rule]:
     """All rules, best first."""
-    named = [(p, label, keyword, way.replace("NAME", f"(?:{name})"))
+    named = [(p, label, keyword, way.replace("SURE", _SURE if label in AMBIGUOUS else _LICENCE).replace("NAME", f"(?:{name})"))
              for p, way in STATEMENTS for label, keyword, name in FAMILIES]
-    found = sorted(named + [(2, *g) for g in (*ALONE, *GENERAL)], key=lambda r: r[0])
+    found = sorted([(0, *t) for t in TEXTS] + named + [(2, *g) for g in (*ALONE, *GENERAL)], key=lambda r: r[0])
     return [Rule(p, n, label, keyword, f" ({pattern})(?= )") for n, (p, label, keyword, pattern) in enumerate(found)]
 
 

@@ -57,3 +57,21 @@ def test_short_notices_and_names_that_stand_alone(spark):
              "a simple example": [], "Apache 1 and the river": []}
     found = [[x["label"] for x in r["detections"]] for r in scan(spark, list(cases))]
     assert dict(zip(cases, found)) == cases
+
+
+def test_names_with_other_meanings_and_whole_licence_texts(spark):
+    cases = {
+        "It is subject to artistic interpretation.": "",
+        "Published under the MIT Press imprint.": "",
+        "Published under the MIT License.": "mit",
+        "Licensed under MIT.": "mit",
+        "Distributed under the BSD 3.": "bsd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    }
+    found = [",".join(sorted({x["label"] for x in r["detections"]})) for r in scan(spark, list(cases))]
+    assert dict(zip(cases, found)) == cases
