@@ -28,9 +28,8 @@ FULL_STOP = r"([。！？][”’」』）]{0,2})(?=[^\s”’」』）。！？
 WORD = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
         r"|[^\s\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
 NEAR = 8    # sentences in which most runs of so many words end
-#: Up to so many hashes, places or documents with cuts are sent to all executors; more are shuffled.
+#: Up to so many hashes or documents with cuts are sent to all executors; more are shuffled.
 BROADCAST_HASHES = 4_000_000
-BROADCAST_PLACES = 500_000
 BROADCAST_CUTS = 250_000
 
 
@@ -125,7 +124,8 @@ def repeated_sentences(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     windows = stored(windows.join(_small(again, BROADCAST_HASHES), "w"), "candidates")
     place = F.struct("doc_id", "text_key", "start")
     kept = stored(windows.groupBy("w", "v").agg(F.min(place).alias("kept")), "kept")
-    return (windows.join(_small(kept, BROADCAST_PLACES), ["w", "v"]).where(place != F.col("kept"))
+    # Merged at every size; both sides are plain tables, so a passage in very many documents is split over tasks.
+    return (windows.join(kept.hint("merge"), ["w", "v"]).where(place != F.col("kept"))
             .groupBy("doc_id", "text_key")
             .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "upto")))).alias("gone")))
 
