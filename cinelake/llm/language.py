@@ -29,7 +29,7 @@ UNSEEN = math.log(1e-6)
 SHARPNESS = 8.0             # letters' worth of evidence behind a score
 SLACK = 1.5                 # times the usual cross-entropy at which a text is rejected
 
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 CACHED_COSTS = 8_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = 32
