@@ -24,7 +24,7 @@ from ..sources.lake import read_table
 from .common import free_name
 
 ORDER = 4
-DOCS_PER_LANGUAGE = 1000    # labelled documents that a model is fitted to, and half as many to calibrate it
+DOCS_PER_LANGUAGE = 1000    # about as many labelled documents fit a model, and half as many calibrate it
 UNSEEN = math.log(1e-6)
 SHARPNESS = 8.0             # letters' worth of evidence behind a score
 SLACK = 1.5                 # times the usual cross-entropy at which a text is rejected
@@ -54,6 +54,13 @@ def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep].astype(np.uint64), owner[keep]
 
 
+def _parts(texts: list[str]) -> list[np.ndarray]:
+    """Numbers of all texts, in groups of about ``CHUNK_CHARS`` characters."""
+    sizes = np.cumsum([len(t) for t in texts])
+    cuts = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS))
+    return [part for part in np.split(np.arange(len(texts)), np.unique(cuts)) if len(part)]
+
+
 def _runs(codes: np.ndarray) -> list[np.ndarray]:
     """Hashes of the runs of 0, 1, ... ORDER characters that end at each place."""
     runs = [np.zeros(len(codes), np.uint64)]
@@ -81,38 +88,35 @@ class CharacterModel:
 
     @classmethod
     def fitted(cls, texts: list[str]) -> CharacterModel:
-        codes, _ = _codes(texts)
-        runs = _runs(codes)
+        found = []
+        for part in _parts(texts):
+            runs = _runs(_codes([texts[i] for i in part])[0])
+            _, at, counts = np.unique(runs[ORDER][ORDER:], return_index=True, return_counts=True)
+            places = at + ORDER
+            found.append((np.stack([r[places] for r in runs]), np.stack([r[places - 1] for r in runs[:-1]]), counts))
+        runs, before, counts = (np.concatenate(x, axis=-1) for x in zip(*found))
         model = cls([], [], [], [])
-        inside = np.arange(len(codes)) >= ORDER
         # Distinct longest runs; shorter ones count in how many different longer ones they occur.
-        _, at, counts = np.unique(runs[ORDER][inside], return_index=True, return_counts=True)
-        places = np.flatnonzero(inside)[at]
+        _, places, owner = np.unique(runs[ORDER], return_index=True, return_inverse=True)
+        counts = np.bincount(owner, counts, len(places))
         levels = []
         for k in range(ORDER, 0, -1):
             levels.append((k, places, counts))
             _, at, counts = np.unique(runs[k - 1][places], return_index=True, return_counts=True)
             places = places[at]
         for k, places, counts in reversed(levels):
-            grams, before = runs[k][places], runs[k - 1][places - 1] if k > 1 else np.zeros(len(places), np.uint64)
             once, twice = (counts == 1).sum(), (counts == 2).sum()
             discount = once / (once + 2 * twice) if once and twice else 0.5
-            contexts, owner = np.unique(before, return_inverse=True)
+            contexts, owner = np.unique(before[k - 1][places], return_inverse=True)
             total = np.bincount(owner, counts)
             weights = discount * np.bincount(owner) / total
-            lower = model._lower(k - 1, runs, places)
-            model.grams.append(grams)
+            lower = model.probability([r[places] for r in runs[:k]], [r[places] for r in before[:k - 1]])
+            model.grams.append(runs[k][places])
             model.probs.append((counts - discount) / total[owner] + weights[owner] * lower)
             model.contexts.append(contexts)
             model.weights.append(weights)
         return model
 
-    def _lower(self, order: int, runs: list[np.ndarray], places: np.ndarray) -> np.ndarray:
-        if not order:
-            return np.full(len(places), math.exp(UNSEEN))
-        return self.probability([r[places] for r in runs[:order + 1]],
-                                [r[places - 1] for r in runs[:order]])
-
     def probability(self, grams: list[np.ndarray], contexts: list[np.ndarray]) -> np.ndarray:
         """Probability of each run's last character; ``grams[k]`` and ``contexts[k]`` have length k."""
         result = np.full(len(grams[0]), math.exp(UNSEEN))
@@ -152,7 +156,7 @@ class LanguageModels:
             contexts = [np.where(places > 0, r[places - 1], np.uint64(0)) for r in runs[:ORDER]]
             costs = np.column_stack([-np.log(m.probability(grams, contexts)) for m in self.models])
             known = np.concatenate((self._known, new))
-            order = np.argsort(known)
+            order = np.argsort(known, kind="stable")  # merges two sorted parts in one pass
             self._known = known[order]
             self._costs = np.concatenate((self._costs, costs.astype(np.float32)))[order]
             at = np.searchsorted(self._known, last)
@@ -162,11 +166,7 @@ class LanguageModels:
         """Nats for each character in each language, and the letters of each text."""
         nats = np.zeros((len(texts), len(self.models)))
         chars, letters = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        sizes = np.cumsum([len(t) for t in texts])
-        cuts = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS))
-        for part in np.split(np.arange(len(texts)), np.unique(cuts)):
-            if not len(part):
-                continue
+        for part in _parts(texts):
             codes, owner = _codes([texts[i] for i in part])
             starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             nats[part] = np.add.reduceat(self._run_costs(codes), starts, axis=0, dtype=np.float64)
@@ -189,25 +189,30 @@ class LanguageModels:
                              "accepted": known & (least <= self.limits[best])})
 
 
-def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-        docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModels:
-    """Models of every language that ``docs`` have labels for.
+def labelled_sample(docs: DataFrame, doc_id: str, text: str, lang: str, docs_per_language: int) -> DataFrame:
+    """``of, calibrates, text``: about ``docs_per_language`` documents of each language to
+    learn from and half as many others to calibrate with, all if there are fewer.
 
-    Of each language, ``docs_per_language`` documents drawn by a hash of id and text
-    are learned from, and half as many others set the limit of rejection. Rows without
-    a label or a text take no part; rows equal in id and text are drawn together.
+    Each row is drawn or not by a hash of its id and text, so no language is ranked in one
+    task. Rows equal in both count once. Rows without a label or a text take no part.
     """
     draw = F.xxhash64(doc_id, text)
     labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("lang"), draw.alias("draw"))
-    # A third of all documents calibrate. With both limits in the filter, each task ranks few rows before the shuffle.
-    ranked = labelled.withColumn("calibrates", F.pmod("draw", F.lit(3)) == 0).withColumn(
-        "n", F.row_number().over(Window.partitionBy("lang", "calibrates").orderBy("draw")))
-    drawn = ranked.where((F.col("n") <= docs_per_language)
-                         & (~F.col("calibrates") | (F.col("n") <= docs_per_language // 2))).select(
-        F.col("lang").alias("of"), "draw", "calibrates").distinct()
-    sample = docs.join(F.broadcast(drawn), (F.col(lang) == F.col("of")) & (draw == F.col("draw"))) \
-                 .select("of", "calibrates", F.col(text).alias("text"))
+        F.col(lang).alias("of"), (F.pmod(draw, F.lit(3)) == 0).alias("calibrates"), draw.alias("draw"),
+        F.col(text).alias("text"))
+    wanted = F.when(F.col("calibrates"), docs_per_language / 2).otherwise(docs_per_language)
+    shares = labelled.groupBy("of", "calibrates").agg((wanted / F.approx_count_distinct("draw")).alias("share"))
+    # One row for each language and half; every language has a model in each task later on.
+    drawn = labelled.join(F.broadcast(shares), ["of", "calibrates"]).where(
+        F.pmod(F.xxhash64(F.lit("sample"), "draw"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    return drawn.groupBy("of", "calibrates", "draw").agg(F.first("text").alias("text")).drop("draw")
+
+
+def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+        docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModels:
+    """Models of every language that ``docs`` have labels for, learned from a
+    ``labelled_sample``, whose other half sets the limit of rejection."""
+    sample = labelled_sample(docs, doc_id, text, lang, docs_per_language)
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         language = rows["of"].iloc[0]

@@ -23,6 +23,7 @@ from .tokens import read_tokenizer, with_token_counts
 
 LENGTHS = (512, 1024, 2048, 4096)
 TASK_TOKENS = 20_000_000
+TASK_DOCS = 500_000
 
 RESULT = ("doc_id long, n_tokens long, piece int, piece_start long, piece_tokens int, "
           "sequence_id long, sequence_length int, position int")
@@ -68,19 +69,20 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS,
 
 
 def pack_documents(docs: DataFrame, doc_id: str = "doc_id", n_tokens: str = "n_tokens",
-                   lengths: Sequence[int] = LENGTHS, task_tokens: int = TASK_TOKENS) -> DataFrame:
+                   lengths: Sequence[int] = LENGTHS, task_tokens: int = TASK_TOKENS,
+                   task_docs: int = TASK_DOCS) -> DataFrame:
     """One row for each piece of each document: its sequence and its place in it.
 
     Columns: ``doc_id, n_tokens, piece, piece_start, piece_tokens, sequence_id,
     sequence_length, position``. Documents are dealt out evenly, whatever their
-    ids, and each task packs about ``task_tokens`` tokens, so at most a few
-    sequences of each task are left half empty. A document without tokens (null
+    ids, and each task packs about ``task_tokens`` tokens or ``task_docs`` documents,
+    whichever is less, so at most a few sequences of each task are left half empty. A document without tokens (null
     counts as none) has one piece without a sequence. Repeated rows are packed each.
     """
     longest = max(lengths)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                        F.greatest(F.coalesce(F.col(n_tokens).cast("long"), F.lit(0)), F.lit(0)).alias("n_tokens"))
-    tokens = rows.agg(F.sum("n_tokens")).first()[0] or 0
+    tokens, documents = rows.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.count(F.lit(1))).first()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"doc_id": [], "n_tokens": []}, dtype="Int64"), *batches])
@@ -95,7 +97,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", n_tokens: str = "n_t
         names = [x.split()[0] for x in RESULT.split(", ")]
         yield pd.DataFrame(out, columns=names).astype({n: "Int64" for n in names})
 
-    return rows.repartition(int(tokens // task_tokens) + 1).mapInPandas(packed, RESULT)
+    return rows.repartition(max(tokens // task_tokens, documents // task_docs) + 1).mapInPandas(packed, RESULT)
 
 
 def count_words(docs: DataFrame, text: str = "text", out: str = "n_tokens") -> DataFrame:

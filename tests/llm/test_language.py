@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinelake.llm.language import CharacterModel, _codes, _runs, fit, held_out, with_language
+from cinelake.llm.language import CharacterModel, _codes, _runs, fit, held_out, labelled_sample, with_language
 
 SYLLABLES = {"xx": "tha ing er the tion ou", "yy": "sch ein ung keit ä der", "zz": "ción ado ña los mente qu"}
 
@@ -52,3 +52,12 @@ def test_without_labels_nothing_is_accepted(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert with_language(docs, fit(docs)).select("language.*").first()[:2] == ("und", 0.0)
     assert with_language(docs.limit(0), fit(docs)).count() == 0
+
+
+def test_sample_is_bounded_and_repeated_rows_count_once(spark):
+    rows = [(i, f"text {i}", "xx") for i in range(3000)] + [(1, "the same", "yy")] * 3000 + [(i, f"few {i}", "yy") for i in range(20)]
+    docs = spark.createDataFrame(rows + [(5, None, "zz"), (6, "", "zz")], "doc_id long, text string, lang string")
+    sample = labelled_sample(docs, "doc_id", "text", "lang", 200).collect()
+    sizes = {half: sum(r["of"] == "xx" and r["calibrates"] == half for r in sample) for half in (False, True)}
+    assert 140 < sizes[False] < 260 and 60 < sizes[True] < 140, sizes
+    assert sorted(r["text"] for r in sample if r["of"] != "xx") == sorted(["the same"] + [f"few {i}" for i in range(20)])

@@ -3,6 +3,7 @@
 import os
 import random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm.packing import LENGTHS, count_words, pack, pack_documents, pack_texts, sequence_cost
@@ -53,6 +54,13 @@ def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, n_tokens int")).count() == 0
 
 
+def test_many_empty_documents_are_spread_over_tasks(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "0 AS n_tokens")
+    packed = pack_documents(docs, task_docs=100)
+    per_task = [r["count"] for r in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) <= 150
+
+
 def test_texts_are_measured_in_tokens(spark):
     texts = ["Unbelievably overcomplicated antidisestablishmentarianism!", "\u4e00\u4e8c\u4e09" * 2000, "a <|endoftext|> b", "", None]
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
