@@ -64,6 +64,44 @@ free software, open source, software download, linux kernel, tech magazine, comp
 mail server, network tools, code review, developer docs, mobile apps, green energy, solar power, water works,
 prize winners, girls school, adult education, user manual, free press, free speech, bulk goods, win doors
 """.replace("\n", " ").split(",")
+#: What sites to block are about, by kind: adult, gambling, medicine, fakes and fraud, piracy, spam and advertising.
+BLOCKED_SUBJECTS = """
+adult porn porno sex xxx nude nudes naked erotic erotica hentai fetish bdsm milf escort escorts hookup hookups swinger swingers
+stripper striptease camgirl camgirls webcams sexy sexcam topless lingerie playmate lesbians kinky
+casino casinos poker gambling gamble betting bet bets bookmaker bookie slots slot jackpot roulette blackjack baccarat
+lottery lotto wager wagers bingo
+viagra cialis levitra xanax valium tramadol oxycodone opioid opioids steroid steroids pills meds painkillers
+replica replicas counterfeit fake fakes payday giveaway giveaways doubler ponzi scam scams fraud hacked stolen prizes
+warez keygen keygens torrent torrents cracked cracks pirated serials nulled
+spam spammer spammers phishing malware spyware adware botnet bots backlinks followers popup popups popunder adserver ad ads
+tracker trackers clickbait
+""".split()
+#: What ordinary sites are about, with words that hold one of the above by chance.
+ALLOWED_SUBJECTS = """
+news weather radio journal magazine press library museum gallery theater opera orchestra music piano guitar festival
+school college university teacher student course lesson science physics chemistry biology history geography language
+grammar alphabet dictionary math economics philosophy essay atlas archive document analysis
+city town village county council parliament court law police fire tax passport embassy essex sussex middlesex
+hospital clinic doctor dentist nurse therapist pharmacy medicine health fitness yoga nutrition diet
+church temple charity volunteer community neighbors family children baby parents wedding
+farm garden flower forest river mountain ocean island bird dog cat horse animal pet adoption
+kitchen recipe bakery bread cheese wine coffee cocktail grape restaurant cracker
+house home furniture carpet paint plumber builder architect roof window
+car bicycle train airport travel hotel hostel camping hiking sailing skiing adventure map
+football tennis chess cricket marathon swimming athletics track club league
+bank insurance pension savings loan invoice money card office job career
+computer software hardware linux database network server developer code cloud phone camera photo video film movie
+book books novel poem author story comics toy puzzle game games shop market fashion jewelry shoes cashmere
+king queen royal palace star sun moon night day gold silver red blue green black white big little old new good better
+free cheap fast live hot best movies videos tickets deals reviews girls boys singles chat
+""".split()
+#: Words that names of all kinds of sites have; each subject is an example with each of them.
+SITE_WORDS = "online zone site top my portal".split()
+ALLOWED_EXAMPLES = ALLOWED_NAMES + [f"{subject} {word}" for subject in ALLOWED_SUBJECTS for word in SITE_WORDS]
+#: Sites to block have ordinary words in their names too: each subject also stands beside as many of these, in turn.
+BLOCKED_EXAMPLES = BLOCKED_NAMES + [
+    f"{subject} {word}" for i, subject in enumerate(BLOCKED_SUBJECTS) for j, site_word in enumerate(SITE_WORDS)
+    for word in (site_word, ALLOWED_SUBJECTS[(i * len(SITE_WORDS) + j) % len(ALLOWED_SUBJECTS)])]
 #: Parts of addresses that say nothing about a site.
 NEUTRAL = frozenset("www web m mobile blog blogs http https html htm php index".split())
 
@@ -77,8 +115,8 @@ CACHED_NAMES = 200_000
 class AddressModel:
     """Word frequencies to split names by, and word weights to judge them by."""
 
-    def __init__(self, frequencies: dict[str, int], blocked: list[str] = BLOCKED_NAMES,
-                 allowed: list[str] = ALLOWED_NAMES):
+    def __init__(self, frequencies: dict[str, int], blocked: list[str] = BLOCKED_EXAMPLES,
+                 allowed: list[str] = ALLOWED_EXAMPLES):
         bad, good = (Counter(w for name in names for w in name.split()) for names in (blocked, allowed))
         words = {*bad, *good}
         total = sum(frequencies.values()) + 1
