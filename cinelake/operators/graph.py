@@ -5,9 +5,9 @@ Components in MapReduce and Beyond", SoCC 2014) rewrites the edge set until
 every component is a star around its smallest node, in O(log^2 n) rounds.
 Each round is a few partial aggregates and joins over the edge table; no node's
 neighbourhood is ever gathered in one task, so a node of very high degree costs
-only its edges. Lineage is cut after every round by a reliable checkpoint in
-the cluster's shared checkpoint folder, so a lost executor recomputes at most
-one round.
+only its edges. Lineage is cut after every round by writing the edges to the
+cluster's shared checkpoint folder, so a lost executor recomputes at most one
+round.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import scratch_path
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -54,11 +54,10 @@ def _is_stars(edges: DataFrame) -> bool:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialize once and cut lineage with a reliable checkpoint in the shared folder."""
-    kept = df.persist()
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+    """``df`` written to a new folder of the shared one and read back, in as few parts as its size needs."""
+    path = scratch_path(df.sparkSession, "edges")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -69,8 +68,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     The loop ends when the edge set is a set of stars around their smallest
     nodes, checked by one aggregate per round.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
     e = _cut(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
                   .where(F.col("u").isNotNull() & F.col("v").isNotNull()
                          & (F.col("u") != F.col("v")))

@@ -26,7 +26,7 @@ def genre_components(catalog: DataFrame) -> DataFrame:
                  .select("genre", F.coalesce("component", "genre").alias("component")))
 
 
-_WHITE = r"(?U)^\s+|\s+\z"
+_WHITE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def name_form(c: str):
@@ -37,7 +37,7 @@ def name_form(c: str):
     context-dependent final-sigma rule and the two-code-point lower case of
     dotted I never apply. An empty form is null.
     """
-    trimmed = F.regexp_replace(F.col(c), _WHITE, "")
+    trimmed = F.btrim(F.col(c), F.lit(_WHITE))
     lowered = F.lower(F.translate(trimmed, "Σİ", "σi"))
     return F.when(lowered != F.lit(""), lowered)
 
@@ -47,8 +47,9 @@ def title_duplicate_clusters(catalog: DataFrame) -> DataFrame:
 
     Two rows of one start year are linked when their primary-title forms are
     equal, or one's original-title form equals the other's primary-title form.
-    Rows are linked through shared (year, form) key nodes, never pairwise, so
-    a name shared by many rows costs one edge per row.
+    Rows with the same year and primary-title form are one group, however many they
+    are. Only groups that an original title leads to another one are linked by
+    ``connected_components``, so its rounds never see the titles themselves.
     """
     rows = (catalog.select("tconst", "startYear", "primaryTitle", "originalTitle")
                    .where(F.col("primaryTitle").isNotNull() & F.col("startYear").rlike(FOUR_DIGITS))
@@ -58,30 +59,18 @@ def title_duplicate_clusters(catalog: DataFrame) -> DataFrame:
     def key(form):
         return F.concat(F.lit("1"), F.col("startYear"), F.lit("\u0000"), form)
 
-    # Each row offers an edge to its primary-title key and, when different, to
-    # its original-title key; one scan builds both.
-    offers = F.array(
-        F.when(F.col("p").isNotNull(), F.struct(key(F.col("p")).alias("dst"), F.lit(True).alias("is_p"))),
-        F.when(F.col("o").isNotNull() & ~F.col("o").eqNullSafe(F.col("p")),
-               F.struct(key(F.col("o")).alias("dst"), F.lit(False).alias("is_p"))))
-    cand = (rows.select(F.concat(F.lit("0"), "tconst").alias("src"), F.explode(offers).alias("e"))
-                .where(F.col("e").isNotNull())
-                .select("src", "e.dst", "e.is_p"))
-    stats = cand.groupBy("dst").agg(F.sum(F.col("is_p").cast("long")).alias("n_p"),
-                                    F.max(~F.col("is_p")).alias("has_o"))
-    # A primary-title edge matters when its key is shared or named by an
-    # original title; an original-title edge only when some row has that key
-    # as its primary title.
-    useful = ((F.col("is_p") & ((F.col("n_p") >= F.lit(2)) | F.col("has_o")))
-              | (~F.col("is_p") & (F.col("n_p") >= F.lit(1))))
-    edges = cand.join(stats, "dst").where(useful).select("src", "dst")
-    comp = connected_components(edges)
-    members = comp.where(F.col("node").startswith("0")).select(
-        F.expr("substring(node, 2)").alias("tconst"),
-        F.expr("substring(component, 2)").alias("cluster_id"))
-    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (members.join(sizes, "cluster_id").where(F.col("cluster_size") >= F.lit(2))
-                   .select("tconst", "cluster_id", "cluster_size"))
+    # A title whose primary title is blank is a group of its own.
+    titles = rows.select("tconst", F.coalesce(key(F.col("p")), F.concat(F.lit("0"), "tconst")).alias("group"),
+                         F.when(~F.col("o").eqNullSafe(F.col("p")), key(F.col("o"))).alias("other"))
+    groups = titles.groupBy("group").agg(F.min("tconst").alias("first"), F.count(F.lit(1)).alias("n"))
+    links = (titles.where(F.col("other").isNotNull()).select("group", "other").distinct()
+                   .join(titles.select(F.col("group").alias("other")).hint("merge"), "other", "left_semi"))
+    comp = connected_components(links, "group", "other").withColumnRenamed("node", "group")
+    linked = groups.join(comp, "group", "left").withColumn("component", F.coalesce("component", "group"))
+    sizes = (linked.groupBy("component").agg(F.min("first").alias("cluster_id"), F.sum("n").alias("cluster_size"))
+                   .where(F.col("cluster_size") >= F.lit(2)))
+    clusters = linked.select("group", "component").join(sizes, "component")
+    return titles.join(clusters, "group").select("tconst", "cluster_id", "cluster_size")
 
 
 def genre_components_job(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,16 @@ def test_title_duplicate_clusters(spark, sf001):
            for r in gr.title_duplicate_clusters_job(spark, sf001).collect()}
     assert got == want
     assert want, "the table has duplicate titles to cluster"
+
+
+def test_only_groups_that_another_title_names_are_linked(spark, monkeypatch):
+    """Equal names need no edges, however many titles have them."""
+    linked = []
+    monkeypatch.setattr(gr, "connected_components", lambda e, *names: linked.append(e.count()) or connected_components(e, *names))
+    rows = [(f"tt{i}", "2001", "\u2003Same NAME\x85", "same name") for i in range(50)]
+    rows += [("tt50", "2001", "Other", " SAME name"), ("tt51", "2001", " ", "other"), ("tt52", "2001", "Alone", "Nobody's"),
+             ("tt53", "2002", "same name", None), ("tt54", "2001", "\x1fother", None), ("tt55", "2001", " ", None)]
+    catalog = spark.createDataFrame(rows, "tconst string, startYear string, primaryTitle string, originalTitle string")
+    got = sorted(map(tuple, gr.title_duplicate_clusters(catalog).collect()))
+    assert got == sorted((f"tt{i}", "tt0", 52) for i in range(52))
+    assert linked == [2]
