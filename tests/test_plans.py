@@ -69,6 +69,16 @@ def test_versioned_refresh_keeps_previous_version(spark, sf0001, tmp_path):
     assert want.exceptAll(first).count() == 0
 
 
+def test_a_refresh_merges_the_dumps_once(spark, sf0001, tmp_path, monkeypatch):
+    merges, merge = [], history._stored_and_newest
+    monkeypatch.setattr(history, "_stored_and_newest", lambda *tables: merges.append(1) or merge(*tables))
+    feeds = [lake.read_basics(spark, sf0001), lake.read_ratings(spark, sf0001)]
+    early = [f.where("dump_date <= '2026-09-15'") for f in feeds]
+    for refresh, (version, tables) in enumerate([(0, early), (0, early), (1, feeds), (1, feeds)], 1):
+        assert history.refresh_catalog_store(spark, str(tmp_path / "store"), *tables) == version
+        assert len(merges) == refresh
+
+
 def test_refresh_and_diff_shuffle_each_row_once(spark, sf001):
     for job in (history.catalog_refresh_job, history.catalog_diff_job):
         assert _formatted(job(spark, sf001), "simple").count("Exchange") == 1
