@@ -640,7 +640,8 @@ votes AS (SELECT tconst, dump_date, CAST(TRY_CAST(v AS INTEGER) AS BIGINT) AS v
           WHERE regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS INTEGER) >= 0),
 steps AS (SELECT *, first(v) OVER w AS fv, first(dump_date) OVER w AS fd, lag(v) OVER w AS lv, lag(dump_date) OVER w AS ld
           FROM votes WINDOW w AS (PARTITION BY tconst ORDER BY dump_date))
-SELECT tconst, dump_date, v - lv, (v - lv) / (dump_date - ld), (lv - fv) / (ld - fd) FROM steps
+SELECT tconst, dump_date, v - lv AS new_votes, (v - lv) / (dump_date - ld) AS votes_per_day,
+  (lv - fv) / (ld - fd) AS usual_per_day FROM steps
 WHERE ld > fd AND v - lv >= 100 AND (v - lv) * (ld - fd) >= 5 * (lv - fv) * (dump_date - ld)
 """
 

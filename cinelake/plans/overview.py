@@ -40,8 +40,8 @@ WITH c AS (SELECT titleType AS title_type, genres[1] AS genre,
                        THEN CAST(floor(TRY_CAST(startYear AS BIGINT) / 10.0) * 10 AS BIGINT) END AS decade,
                   averageRating IS NOT NULL AND NOT isnan(averageRating) AS ok, greatest(coalesce(numVotes, 0), 0) AS v
            FROM title_catalog)
-SELECT grouping(title_type) = 0, grouping(decade) = 0, grouping(genre) = 0, title_type, decade, genre,
-       count(*), count_if(ok), CAST(sum(v) AS BIGINT)
+SELECT grouping(title_type) = 0 AS by_type, grouping(decade) = 0 AS by_decade, grouping(genre) = 0 AS by_genre,
+       title_type, decade, genre, count(*) AS titles, count_if(ok) AS rated, CAST(sum(v) AS BIGINT) AS votes
 FROM c GROUP BY CUBE (title_type, decade, genre) HAVING count(*) > 0
 """
 
@@ -75,7 +75,8 @@ WITH s AS (SELECT CAST(startYear AS BIGINT) AS a, CAST(endYear AS BIGINT) AS b F
            WHERE titleType IN ('tvSeries', 'tvMiniSeries') AND regexp_full_match(startYear, '[0-9]{4}')
              AND (endYear IS NULL OR (regexp_full_match(endYear, '[0-9]{4}') AND endYear >= startYear))),
 y AS (SELECT unnest(range((SELECT min(a) FROM s), (SELECT greatest(max(a), coalesce(max(b), 0)) + 1 FROM s))) AS year)
-SELECT year, count_if(a <= year AND (b IS NULL OR b >= year)), count_if(a = year), count_if(b = year)
+SELECT year, count_if(a <= year AND (b IS NULL OR b >= year)) AS running, count_if(a = year) AS started,
+       count_if(b = year) AS ended
 FROM y, s GROUP BY year
 """
 
@@ -110,7 +111,7 @@ subsets AS (SELECT id, list_filter(s, lambda g, i: (mask >> (i - 1)) & 1 = 1) AS
 f AS (SELECT items, count(*) AS freq FROM subsets GROUP BY items),
 r AS (SELECT list_filter(items, lambda g: g <> implied) AS given, implied, freq
       FROM (SELECT items, freq, unnest(items) AS implied FROM f WHERE len(items) > 1))
-SELECT r.given, r.implied, r.freq, r.freq / g.freq, r.freq / g.freq * n / i.freq
+SELECT r.given, r.implied, r.freq AS titles, r.freq / g.freq AS confidence, r.freq / g.freq * n / i.freq AS lift
 FROM r JOIN f g ON g.items = r.given JOIN f i ON i.items = [r.implied], n
 WHERE r.freq * 1000 >= n AND r.freq * 5 >= g.freq
 """

@@ -42,8 +42,8 @@ WITH r AS (SELECT nconst, tconst, coalesce(list_sort(list(DISTINCT category) FIL
 t AS (SELECT nconst, tconst, roles, primaryTitle AS title, averageRating AS rating,
              CASE WHEN regexp_full_match(startYear, '[+-]?[0-9]+') THEN TRY_CAST(startYear AS BIGINT) END AS year
       FROM r LEFT JOIN title_catalog USING (tconst))
-SELECT nconst, count(*), min(year), max(year),
-       list({year: year, tconst: tconst, title: title, rating: rating, roles: roles} ORDER BY year NULLS LAST, tconst)
+SELECT nconst AS person_id, count(*) AS titles, min(year) AS first_year, max(year) AS last_year,
+       list({year: year, tconst: tconst, title: title, rating: rating, roles: roles} ORDER BY year NULLS LAST, tconst) AS filmography
 FROM t GROUP BY nconst
 """
 
