@@ -16,6 +16,7 @@ import atexit
 import heapq
 import json
 import os
+import pickle
 import re
 import shutil
 import tempfile
@@ -49,6 +50,36 @@ def byte_letters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
+def compiled_pattern(pattern: str) -> re.Pattern:
+    """A word pattern with its Unicode properties spelt out as ranges, which ``re`` matches faster than ``regex``.
+
+    Characters above U+FFFF are in no property.
+    """
+    plane = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x10000))))
+
+    def ranges(name: re.Match) -> str:
+        return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(name[0] + "+", plane))
+
+    def spelt_out(part: re.Match) -> str:
+        return re.sub(r"\\p\{\w+\}", ranges, part[0] if part[0][0] == "[" else f"[{part[0]}]")
+
+    return re.compile(re.sub(r"\[[^]]*\]|\\p\{\w+\}", spelt_out, pattern))
+
+
+class WordSizes(dict):
+    """How many ids each word has. The library merges a word when it is first asked for."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self.model = pickle.loads(model)
+        self.letters = dict(enumerate(byte_letters()))
+
+    def __missing__(self, word: str) -> int:
+        letters = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+        size = self[word] = len(self.model.tokenize(letters))
+        return size
+
+
 class Lexicon:
     """A minimal acyclic automaton from words (UTF-8) to lists of ids, as flat arrays.
 
@@ -143,6 +174,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         library = Tokenizer.from_file(path)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.model = pickle.dumps(library.model)  # only workers that count tokens unpack it
         self.pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace("\\s", "\\p{White_Space}")
         self.tokens = {i: t for t, i in (vocab | self.special).items()}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
@@ -159,9 +191,10 @@ class WordTokenizer:
         self.file = ""
 
     def _start(self) -> None:
-        self._split = regex.compile(self.pattern)
+        self._split = compiled_pattern(self.pattern)
         self._marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._cache: dict[str, tuple[int, ...]] = {}
+        self._sizes: WordSizes | None = None
 
     def __getstate__(self):
         return {k: v for k, v in self.__dict__.items() if k[0] != "_" and k != "lexicon"}
@@ -247,16 +280,26 @@ class WordTokenizer:
 
     def count(self, texts: list[str | None]) -> list[int]:
         """How many ids each text has; none for null."""
-        return [sum(sum(map(len, map(self._cache.__getitem__, own))) if i % 2 == 0 else 1 for i, own in enumerate(p))
-                for parts in self._split_texts(texts) for p in parts]
+        counts = []
+        for text in texts:
+            if self._sizes is None:
+                self._sizes = WordSizes(self.model)
+            elif len(self._sizes) > CACHED_WORDS:
+                self._sizes.clear()
+            parts = self._parts(text)
+            counts.append(len(parts) // 2 + sum(sum(map(self._sizes.__getitem__, self._words(x))) for x in parts[::2]))
+        return counts
+
+    def _parts(self, text: str | None) -> list[str]:
+        """``text`` cut at special tokens, which are every second part."""
+        return self._marks.split(text) if self._marks and text and "<" in text else [text or ""]
 
     def _split_texts(self, texts: list[str | None]) -> Iterator[list[list[list[str]]]]:
         """The words of some texts at a time, all of them learned; every second list of a text is a special token."""
         sizes = np.cumsum([len(t or "") for t in texts])
         cuts = np.searchsorted(sizes, np.arange(CHUNK_CHARS, sizes[-1] if len(sizes) else 0, CHUNK_CHARS))
         for a, b in zip([0, *np.unique(cuts).tolist()], [*np.unique(cuts).tolist(), len(texts)]):
-            parts = [self._marks.split(t) if self._marks and t and "<" in t else [t or ""] for t in texts[a:b]]
-            words = [[[x] if i % 2 else self._words(x) for i, x in enumerate(p)] for p in parts]
+            words = [[[x] if i % 2 else self._words(x) for i, x in enumerate(self._parts(t))] for t in texts[a:b]]
             self._learn({w for p in words for own in p[::2] for w in own})
             yield words
 
@@ -284,8 +327,6 @@ def with_token_ids(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text"
 
 def with_token_counts(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", out: str = "n_tokens") -> DataFrame:
     """``docs`` and the number of ids of each text, a row for every row; a null or empty text has none."""
-    if not tokenizer.file:
-        tokenizer.share(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf("long")

@@ -1,6 +1,8 @@
 """Tokens against the tokenizers library, and the lexicon against a dictionary."""
 
 import os
+import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -45,6 +47,7 @@ def test_encodes_and_decodes_like_the_library(own, theirs, parts):
     ((got,),) = own.encode([text])
     assert got.tolist() == want
     assert own.decode(want) == theirs.decode(want, skip_special_tokens=False)
+    assert own.count([text, None]) == [len(want), 0]
 
 
 @given(st.text("abehinrst", min_size=2, max_size=60))
@@ -60,6 +63,16 @@ def test_long_words_and_many_texts(own, theirs, monkeypatch):
     assert [x.tolist() for part in own.encode(texts) for x in part] == [theirs.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_counting_unknown_words_is_cheaper_than_encoding_them(own):
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("aeinorst", k=12)) for _ in range(500)) for _ in range(60)]
+    start = time.process_time()
+    counts = own.count(texts)
+    middle = time.process_time()
+    assert counts == [len(ids) for part in own.encode(texts) for ids in part]
+    assert middle - start < 0.7 * (time.process_time() - middle)
+
+
 def test_columns(spark, own):
     docs = spark.createDataFrame([(1, "Hello there", "x"), (None, None, None)], "doc_id long, text string, tokens string")
     out = with_decoded(with_token_ids(docs, own), own).orderBy("doc_id").collect()
