@@ -20,6 +20,8 @@ MEAN_WEIGHT = 1.0
 """Ratings' worth of trust in the overall mean, beside the ratings of the people's titles."""
 GENRE_WEIGHT = 3.0
 """Titles added to each person's number of titles, so that short records say less about genres."""
+WHOLE = ""
+"""Stands among a title's genres for the title itself; no genre is empty."""
 
 
 def held_out(tconst: Column) -> Column:
@@ -28,14 +30,21 @@ def held_out(tconst: Column) -> Column:
 
 
 def _credited_titles(credits: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Catalog titles with credits: ``tconst, learned, rating, genre_set, gap``; junk ratings are null."""
+    """Catalog titles with credits: ``tconst, learned, rating, genre_set, gap, people``; junk ratings are null.
+
+    Written once and read back, as every later step starts from them.
+    """
     rating = F.col("averageRating")
     no_genres = F.coalesce(F.size("genres") <= 0, F.lit(True))
-    return catalog.join(credits.select("tconst"), "tconst", "left_semi").select(
+    casts = credits.repartition("tconst").groupBy("tconst").agg(F.collect_set("nconst").alias("people"))
+    titles = catalog.join(casts, "tconst").select(
         "tconst", (~held_out(F.col("tconst"))).alias("learned"),
         F.when(rating.between(1.0, 10.0), rating).alias("rating"),
         F.coalesce(distinct_non_empty("genres"), F.array().cast("array<string>")).alias("genre_set"),
-        (held_out(F.col("tconst")) | rating.isNull() | F.isnan(rating) | no_genres).alias("gap"))
+        (held_out(F.col("tconst")) | rating.isNull() | F.isnan(rating) | no_genres).alias("gap"), "people")
+    path = scratch_path(credits.sparkSession, "credited-titles")
+    titles.write.parquet(path)
+    return credits.sparkSession.read.schema(titles.schema).parquet(path)
 
 
 def _baselines(titles: DataFrame) -> tuple[float | None, str | None]:
@@ -46,6 +55,54 @@ def _baselines(titles: DataFrame) -> tuple[float | None, str | None]:
     return learned.agg(F.avg("rating")).first()[0], genre and genre["genre"]
 
 
+def _records(titles: DataFrame, mean: float | None) -> DataFrame:
+    """Each person's record, one row however many titles they have: ``nconst, whole, counts``.
+
+    ``whole`` counts the titles with a rating and with genres, and sums how far the ratings lie
+    above the mean; ``counts`` has the number of titles of each genre.
+    """
+    genre = F.col("genre")
+    credited = (titles.where("learned").select(F.explode("people").alias("nconst"), "rating", "genre_set")
+                .repartition("nconst"))
+    per_genre = (credited.select("nconst", (F.col("rating") - F.lit(mean)).alias("above"),
+                                 (F.size("genre_set") > 0).alias("has_genres"),
+                                 F.explode(F.concat(F.array(F.lit(WHOLE)), "genre_set")).alias("genre"))
+                 .groupBy("nconst", "genre")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("above").alias("rated"), F.sum("above").alias("above"),
+                      F.count_if("has_genres").alias("listed")))
+    return per_genre.groupBy("nconst").agg(
+        F.max(F.when(genre == WHOLE, F.struct("rated", "above", "listed"))).alias("whole"),
+        F.map_from_entries(F.collect_list(F.when(genre != WHOLE, F.struct("genre", "n")))).alias("counts"))
+
+
+def _estimates(titles: DataFrame, mean: float | None, commonest: str | None) -> DataFrame:
+    own_rating, own_genres = F.when(F.col("learned"), F.col("rating")), F.when(F.col("learned"), F.col("genre_set"))
+    cast = titles.where("gap").select("tconst", own_rating.alias("own_rating"), own_genres.alias("own_genres"),
+                                      F.explode_outer("people").alias("nconst"))
+    own_title = F.coalesce(F.size("own_genres") > 0, F.lit(False))
+    counts = F.transform_values("counts", lambda g, n: n - F.coalesce(F.array_contains("own_genres", g), F.lit(False)).cast("long"))
+    # One row for each credit goes from people to titles. As JSON its record takes less than half of a map's room.
+    others = cast.join(_records(titles, mean), "nconst", "left").select(
+        "tconst", (F.col("whole.rated") - F.col("own_rating").isNotNull().cast("long")).alias("rated"),
+        (F.col("whole.above") - F.coalesce(F.col("own_rating") - F.lit(mean), F.lit(0.0))).alias("above"),
+        (F.col("whole.listed") - own_title.cast("long")).alias("listed"),
+        F.to_json(F.map_filter(counts, lambda g, n: n > 0)).alias("counts")).repartition("tconst")
+
+    whole = F.create_map(F.lit(WHOLE), F.lit(0).cast("long"))
+    record = F.map_concat(whole, F.from_json("counts", "map<string, long>"))
+    scores = (others.select("tconst", "rated", "above", "listed",
+                            F.explode(F.coalesce(record, whole)).alias("genre", "n"))
+              .groupBy("tconst", "genre")
+              .agg(F.round(F.sum(F.col("n") / (F.col("listed") + GENRE_WEIGHT)), 9).alias("score"),
+                   (F.sum("above") / (F.sum("rated") + MEAN_WEIGHT)).alias("lean")))
+    estimates = scores.groupBy("tconst").agg(
+        (F.lit(mean) + F.coalesce(F.max(F.when(F.col("genre") == WHOLE, F.col("lean"))), F.lit(0.0))).alias("rating"),
+        F.min(F.when(F.col("score") > 0, F.struct(-F.col("score"), "genre")))["genre"].alias("genre"))
+    bounded = F.greatest(F.least("rating", F.lit(10.0)), F.lit(1.0))
+    return estimates.select("tconst", F.when(F.col("rating").isNotNull(), F.round(bounded, 6)).alias("rating"),
+                            F.coalesce("genre", F.lit(commonest)).alias("genre"))
+
+
 def fill_catalog_gaps(credits: DataFrame, catalog: DataFrame) -> DataFrame:
     """``tconst, rating, genre`` of every credited title that is held out or lacks a rating or genres.
 
@@ -54,36 +111,7 @@ def fill_catalog_gaps(credits: DataFrame, catalog: DataFrame) -> DataFrame:
     Repeated credits change nothing.
     """
     titles = _credited_titles(credits, catalog)
-    mean, commonest = _baselines(titles)
-    cast = credits.select("tconst", "nconst").distinct().join(titles, "tconst")
-    learned = cast.where("learned")
-
-    above = F.col("rating") - F.lit(mean)
-    ratings = learned.groupBy("nconst").agg(F.count("rating").alias("rated"), F.sum(above).alias("above"))
-    counted = F.col("learned") & F.col("rating").isNotNull()
-    others = F.sum(F.col("rated") - counted.cast("long"))
-    surplus = F.sum(F.coalesce("above", F.lit(0.0)) - F.when(counted, above).otherwise(0.0))
-    rated = (cast.where("gap").drop("gap").join(ratings, "nconst").groupBy("tconst")
-             .agg((surplus / (others + MEAN_WEIGHT)).alias("lean")))
-
-    listed = learned.where(F.size("genre_set") > 0)
-    sizes = listed.groupBy("nconst").agg(F.count(F.lit(1)).alias("listed"))
-    per_genre = (listed.select("nconst", F.explode("genre_set").alias("genre"))
-                 .groupBy("nconst", "genre").agg(F.count(F.lit(1)).alias("n")))
-    # A person's record is one row, as long as there are genres, however many titles the person has.
-    records = (per_genre.groupBy("nconst").agg(F.collect_list(F.struct("genre", "n")).alias("record"))
-               .join(sizes, "nconst"))
-    own = F.col("learned") & F.array_contains("genre_set", F.col("entry.genre"))
-    own_title = F.col("learned") & (F.size("genre_set") > 0)
-    share = (F.col("entry.n") - own.cast("long")) / (F.col("listed") - own_title.cast("long") + GENRE_WEIGHT)
-    scores = (cast.where("gap").join(records, "nconst").withColumn("entry", F.explode("record"))
-              .groupBy("tconst", F.col("entry.genre").alias("genre")).agg(F.round(F.sum(share), 9).alias("score")))
-    leaning = scores.where("score > 0").groupBy("tconst").agg(F.min_by("genre", F.struct(-F.col("score"), "genre")).alias("genre"))
-
-    estimate = F.lit(mean) + F.coalesce("lean", F.lit(0.0))
-    return (titles.where("gap").select("tconst").join(rated, "tconst", "left").join(leaning, "tconst", "left")
-            .select("tconst", F.when(estimate.isNotNull(), F.round(F.greatest(F.least(estimate, F.lit(10.0)), F.lit(1.0)), 6))
-                    .alias("rating"), F.coalesce("genre", F.lit(commonest)).alias("genre")))
+    return _estimates(titles, *_baselines(titles))
 
 
 def gap_report(filled: DataFrame, credits: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -93,8 +121,11 @@ def gap_report(filled: DataFrame, credits: DataFrame, catalog: DataFrame) -> Dat
     titles that list the genre) with always answering the commonest genre.
     """
     titles = _credited_titles(credits, catalog)
-    mean, commonest = _baselines(titles)
-    known = titles.where("NOT learned").withColumnRenamed("rating", "truth").join(filled, "tconst")
+    return _report(filled, titles, *_baselines(titles))
+
+
+def _report(filled: DataFrame, titles: DataFrame, mean: float | None, commonest: str | None) -> DataFrame:
+    known = titles.where("NOT learned").select("tconst", F.col("rating").alias("truth"), "genre_set").join(filled.where(held_out(F.col("tconst"))), "tconst")
     listed = F.size("genre_set") > 0
 
     def hits(genre: Column) -> Column:
@@ -114,7 +145,9 @@ def fill_catalog_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     credits = lake.read_table(spark, root, CREDITS, ["tconst", "nconst"])
     catalog = lake.read_catalog(spark, root, ["tconst", "genres", "averageRating"])
     path = scratch_path(spark, "catalog-gaps")
-    fill_catalog_gaps(credits, catalog).write.parquet(f"{path}/estimates")
+    titles = _credited_titles(credits, catalog)
+    mean, commonest = _baselines(titles)
+    _estimates(titles, mean, commonest).write.parquet(f"{path}/estimates")
     filled = spark.read.parquet(f"{path}/estimates")
-    gap_report(filled, credits, catalog).coalesce(1).write.json(f"{path}/report")
+    _report(filled, titles, mean, commonest).coalesce(1).write.json(f"{path}/report")
     return filled

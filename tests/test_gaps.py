@@ -66,3 +66,9 @@ def test_nothing_to_learn_from(spark):
                                     "tconst string, genres array<string>, averageRating double")
     assert [tuple(r) for r in gaps.fill_catalog_gaps(credits, catalog).collect()] == [("tt1", None, None)]
     assert gaps.fill_catalog_gaps(credits.limit(0), catalog).count() == 0
+
+
+def test_rows_move_once_to_people_and_once_back(spark, sf0001, capsys):
+    credits, catalog = lake.read_table(spark, sf0001, "title_credits"), lake.read_catalog(spark, sf0001)
+    gaps.fill_catalog_gaps(credits, catalog).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 3  # records, credits, and both to titles
